@@ -5,8 +5,8 @@ from pyspark.sql import Column, functions as F
 from storelens.functions.text import _col
 
 # Accepted shapes of numeric text in landed files.
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def floor_at_zero(c) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, functions as F
 from storelens.functions.text import _col
 
 POS_TIMESTAMP_FORMAT = "dd-MMM-yyyy hh.mm.ss a"
-POS_TIMESTAMP_PATTERN = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4} [0-9]{2}\.[0-9]{2}\.[0-9]{2} [AaPp][Mm]$"
+POS_TIMESTAMP_PATTERN = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4} [0-9]{2}\.[0-9]{2}\.[0-9]{2} [AaPp][Mm]\z"
 
 
 def parse_pos_timestamp(c) -> Column:

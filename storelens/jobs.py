@@ -233,3 +233,36 @@ def approx_net_amount_quantiles(spark, source_dir) -> DataFrame:
 
 def approx_top_products_by_units(spark, source_dir) -> DataFrame:
     return approx.heavy_products_by_units(_star(spark, source_dir).fact_sales, 0.01)
+
+
+# Gold tables ---------------------------------------------------------------
+
+def fact_sales(spark, source_dir) -> DataFrame:
+    """Rebuild the sales fact and replace the stored table."""
+    from storelens.plans.publish import refresh_table
+    star = _star(spark, source_dir)
+    return refresh_table(star.fact_sales, f"{runtime.new_run_dir(spark, 'fact_sales')}/fact_sales")
+
+
+def dim_customer(spark, source_dir) -> DataFrame:
+    """Publish active customers as the ``dim_customer`` view."""
+    from storelens.plans.publish import publish_view
+    return publish_view(_star(spark, source_dir).dim_customer, "dim_customer")
+
+
+def dim_product(spark, source_dir) -> DataFrame:
+    """Publish active products as the ``dim_product`` view."""
+    from storelens.plans.publish import publish_view
+    return publish_view(_star(spark, source_dir).dim_product, "dim_product")
+
+
+def fact_inventory(spark, source_dir) -> DataFrame:
+    """Publish the inventory fact as the ``fact_inventory`` view."""
+    from storelens.plans.publish import publish_view
+    return publish_view(_star(spark, source_dir).fact_inventory, "fact_inventory")
+
+
+def customer_ordinals(spark, source_dir) -> DataFrame:
+    """Number the active customer ids as used to attribute unmatched sales."""
+    from storelens.plans import gold
+    return gold.customer_ordinals(_star(spark, source_dir).dim_customer)
