@@ -46,6 +46,9 @@ def reference_sql(name: str) -> str:
     ctes = ",\n".join(f"{layer} AS (\n{_strip_comments(_text(layer))}\n)" for layer in layers)
     if name in LAYERS:
         body = f"SELECT * FROM ({body})"
-    if body[:4].upper() == "WITH":
+    head = body[:14].upper()
+    if head.startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {ctes},\n{body[14:].lstrip()}"
+    if head.startswith("WITH"):
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
