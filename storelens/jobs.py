@@ -266,3 +266,100 @@ def customer_ordinals(spark, source_dir) -> DataFrame:
     """Number the active customer ids as used to attribute unmatched sales."""
     from storelens.plans import gold
     return gold.customer_ordinals(_star(spark, source_dir).dim_customer)
+
+
+# Incremental tables --------------------------------------------------------
+
+def _run(spark, job):
+    runtime.use_reporting_time_zone(spark)
+    return runtime.new_run_dir(spark, job)
+
+
+def _refresh_silver(spark, source_dir, entity, table, as_of=None):
+    from storelens.sources.tables import source_path
+    from storelens.streaming.silver import refresh_silver
+    run = _run(spark, f"silver_{entity}")
+    return refresh_silver(spark, entity, source_path(source_dir, table), f"{run}/silver/{entity}",
+                          f"{run}/checkpoints/silver_{entity}", as_of, catalog_root=f"{run}/catalog")
+
+
+def silver_transactions(spark, source_dir) -> DataFrame:
+    """Stream bronze sale lines into the silver transaction table."""
+    return _refresh_silver(spark, source_dir, "transactions", "pos_transactions")
+
+
+def silver_products(spark, source_dir) -> DataFrame:
+    """Stream bronze products into the silver product catalog."""
+    return _refresh_silver(spark, source_dir, "products", "product_catalog")
+
+
+def silver_inventory(spark, source_dir) -> DataFrame:
+    """Stream bronze stock counts into the silver inventory table."""
+    return _refresh_silver(spark, source_dir, "inventory", "stock_levels")
+
+
+def silver_opportunities(spark, source_dir) -> DataFrame:
+    """Stream the opportunity feed into the silver table, skipping change commits."""
+    return _refresh_silver(spark, source_dir, "opportunities", "crm_opportunities", REPORTING_DATE)
+
+
+def silver_accounts(spark, source_dir) -> DataFrame:
+    """Stream the account feed into the silver table, skipping change commits."""
+    return _refresh_silver(spark, source_dir, "accounts", "crm_accounts")
+
+
+def account_current_state(spark, source_dir) -> DataFrame:
+    """Merge the account change feed into a one-row-per-account state table."""
+    from storelens.sources.tables import source_path
+    from storelens.streaming.changefeed import ACCOUNT_STATE_COLUMNS, merge_change_feed
+    run = _run(spark, "account_current_state")
+    return merge_change_feed(spark, source_path(source_dir, "crm_accounts"), f"{run}/state",
+                             f"{run}/checkpoint", "Id", ACCOUNT_STATE_COLUMNS)
+
+
+def opportunity_current_state(spark, source_dir) -> DataFrame:
+    """Merge the opportunity change feed into a one-row-per-opportunity table."""
+    from storelens.sources.tables import source_path
+    from storelens.streaming.changefeed import OPPORTUNITY_STATE_COLUMNS, merge_change_feed
+    run = _run(spark, "opportunity_current_state")
+    return merge_change_feed(spark, source_path(source_dir, "crm_opportunities"), f"{run}/state",
+                             f"{run}/checkpoint", "Id", OPPORTUNITY_STATE_COLUMNS)
+
+
+def _stream_aggregate(spark, source_dir, job, shape):
+    from storelens.plans.silver import clean_transactions
+    from storelens.sources.tables import source_path, stream_parquet
+    from storelens.streaming.aggregates import maintain_aggregate
+    run = _run(spark, job)
+    sales = clean_transactions(stream_parquet(spark, source_path(source_dir, "pos_transactions")))
+    keys, measures = shape(sales)
+    return maintain_aggregate(spark, sales, keys, measures, f"{run}/result", f"{run}/checkpoint")
+
+
+def stream_daily_revenue(spark, source_dir) -> DataFrame:
+    """Revenue and rows per sale date, maintained while sale lines stream in."""
+    from storelens.streaming.aggregates import daily_revenue
+    return _stream_aggregate(spark, source_dir, "stream_daily_revenue", daily_revenue)
+
+
+def stream_hourly_store_revenue(spark, source_dir) -> DataFrame:
+    """Revenue per store and sale hour, maintained while sale lines stream in."""
+    from storelens.streaming.aggregates import hourly_store_revenue
+    return _stream_aggregate(spark, source_dir, "stream_hourly_store_revenue", hourly_store_revenue)
+
+
+def stream_dedup_transactions(spark, source_dir) -> DataFrame:
+    """The first landed copy of each transaction id from the bronze stream."""
+    from storelens.sources.tables import source_path, stream_parquet
+    from storelens.streaming.dedup import first_copies
+    run = _run(spark, "stream_dedup_transactions")
+    stream = stream_parquet(spark, source_path(source_dir, "pos_transactions"))
+    return first_copies(spark, stream, f"{run}/dedup", f"{run}/checkpoint")
+
+
+def rejected_transaction_rows(spark, source_dir) -> DataFrame:
+    """Write bronze sale lines that are dropped or lose values to a quarantine table."""
+    from storelens.plans.publish import refresh_table
+    run = _run(spark, "rejected_transaction_rows")
+    rejected = quality.rejected_transaction_rows(_silver(spark, source_dir).sources.transactions)
+    return refresh_table(rejected, f"{run}/quarantine/transactions")

@@ -36,7 +36,7 @@ def available() -> list[str]:
 
 
 # Layer files that are also jobs of their own.
-QUERY_LAYERS = {"fact_sales", "customer_ordinals", "dim_customer", "dim_product"}
+QUERY_LAYERS = {"fact_sales", "customer_ordinals", "dim_customer", "dim_product", "silver_transactions"}
 
 
 def reference_sql(name: str) -> str:
@@ -46,6 +46,8 @@ def reference_sql(name: str) -> str:
     ctes = ",\n".join(f"{layer} AS (\n{_strip_comments(_text(layer))}\n)" for layer in layers)
     if name in LAYERS:
         body = f"SELECT * FROM ({body})"
+    if not ctes:
+        return body
     head = body[:14].upper()
     if head.startswith("WITH RECURSIVE"):
         return f"WITH RECURSIVE {ctes},\n{body[14:].lstrip()}"

@@ -32,6 +32,19 @@ def stream_table(spark: SparkSession, name_or_path: str, schema=None, **options)
     return reader.table(name_or_path)
 
 
+def stream_parquet(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
+    """Files appended under a Parquet folder (or one Parquet file) as a
+    stream. A single file is addressed through a one-file glob so the file
+    source can list it."""
+    if schema is None:
+        schema = spark.read.parquet(path).schema
+    trimmed = path.rstrip("/")
+    parent, _, leaf = trimmed.rpartition("/")
+    glob = f"{parent}/{leaf[:-1]}[{leaf[-1]}]"
+    return (spark.readStream.schema(schema).options(**options)
+            .option("basePath", parent).parquet(glob))
+
+
 @dataclass(frozen=True)
 class RetailSources:
     """The five raw inputs of the retail job."""
