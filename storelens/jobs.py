@@ -363,3 +363,25 @@ def rejected_transaction_rows(spark, source_dir) -> DataFrame:
     run = _run(spark, "rejected_transaction_rows")
     rejected = quality.rejected_transaction_rows(_silver(spark, source_dir).sources.transactions)
     return refresh_table(rejected, f"{run}/quarantine/transactions")
+
+
+# Landing relational tables -------------------------------------------------
+
+def _land_relational(spark, source_dir, table, key, ranges=8):
+    from storelens.sources import relational
+    from storelens.sources.tables import source_path
+    run = _run(spark, f"land_{table}")
+    source = spark.read.parquet(source_path(source_dir, table))
+    bounds = relational.split_boundaries(source, key, ranges)
+    copied = relational.read_frame_ranges(source, key, bounds)
+    return relational.land_table(copied, f"{run}/bronze/{table}")
+
+
+def land_product_table(spark, source_dir) -> DataFrame:
+    """Copy the relational product table into bronze in parallel key ranges."""
+    return _land_relational(spark, source_dir, "product_catalog", "product_id")
+
+
+def land_inventory_table(spark, source_dir) -> DataFrame:
+    """Copy the relational inventory table into bronze in parallel key ranges."""
+    return _land_relational(spark, source_dir, "stock_levels", "inventory_id")
