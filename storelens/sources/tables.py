@@ -37,7 +37,7 @@ def stream_parquet(spark: SparkSession, path: str, schema=None, **options) -> Da
     stream. A single file is addressed through a one-file glob so the file
     source can list it."""
     if schema is None:
-        schema = spark.read.parquet(path).schema
+        schema = spark.read.option("mergeSchema", "true").parquet(path).schema
     trimmed = path.rstrip("/")
     parent, _, leaf = trimmed.rpartition("/")
     glob = f"{parent}/{leaf[:-1]}[{leaf[-1]}]"
