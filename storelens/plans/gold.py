@@ -3,7 +3,7 @@ the sales fact."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from storelens.operators import cleaning, joins
 from storelens.operators.ordinals import number_sorted
@@ -58,9 +58,18 @@ def fact_inventory(inventory: DataFrame, source_table: str = SILVER_INVENTORY_TA
     return inventory.withColumn("source_table", F.lit(source_table)).select(FACT_INVENTORY_COLUMNS)
 
 
-def customer_ordinals(customers: DataFrame) -> DataFrame:
+# Up to this many customers are numbered in one sorted window; above it the
+# numbering is distributed across range partitions.
+SINGLE_TASK_ORDINALS_MAX_ROWS = 250_000
+
+
+def customer_ordinals(customers: DataFrame, n: int | None = None) -> DataFrame:
     """``(ordinal, customer_id)``: customer rows numbered 0..N-1 in ascending
-    id order (code points), repeats included."""
+    id order (code points), repeats included. ``n``, when known, picks a
+    single sorted window for small dimensions."""
+    if n is not None and n <= SINGLE_TASK_ORDINALS_MAX_ROWS:
+        w = Window.orderBy(F.col("customer_id").asc_nulls_first())
+        return customers.select((F.row_number().over(w) - 1).alias("ordinal"), "customer_id")
     return number_sorted(customers, "customer_id")
 
 
@@ -77,8 +86,8 @@ def fact_sales(txns: DataFrame, opps: DataFrame, customers: DataFrame,
     matched = joins.match_opportunities(txns, opps).withColumn(
         "transaction_date", F.to_date("transaction_timestamp"))
     if attribute_unmatched:
-        ordinals = customer_ordinals(customers)
-        n = ordinals.count()
+        n = customers.count()
+        ordinals = customer_ordinals(customers, n)
     else:
         ordinals, n = None, 0
     return joins.assign_customers(matched, ordinals, n, attribute_unmatched).select(FACT_SALES_COLUMNS)

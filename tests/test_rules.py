@@ -157,3 +157,10 @@ def test_dimensions_filter_exactly(spark):
         if c not in accounts.columns:
             accounts = accounts.withColumn(c, F.lit(None).cast("string"))
     assert sorted(r.customer_id for r in gold.dim_customer(accounts).collect()) == ["A", "A"]
+
+
+def test_small_and_distributed_ordinals_agree(spark):
+    ids = spark.createDataFrame([(f"C{(i * 7) % 53:03d}",) for i in range(300)], "customer_id string")
+    small = gold.customer_ordinals(ids, 300).orderBy("ordinal").collect()
+    spread = gold.customer_ordinals(ids).orderBy("ordinal").collect()
+    assert [tuple(r) for r in small] == [tuple(r) for r in spread]
