@@ -36,17 +36,21 @@ def _raw_schema(width: int) -> T.StructType:
 
 
 def load_schema(spark: SparkSession, schema_path: str) -> list[str]:
-    """Column names kept from earlier runs (empty before the first file)."""
+    """Column names kept from earlier runs (empty before the first file).
+    Every saved list extends the one before, so the longest is current."""
     try:
-        rows = spark.read.text(schema_path).collect()
+        rows = spark.read.text(f"{schema_path}/*").collect()
     except Exception:
         return []
-    return json.loads(rows[0]["value"]) if rows else []
+    lists = [json.loads(r["value"]) for r in rows]
+    return max(lists, key=len) if lists else []
 
 
-def save_schema(spark: SparkSession, schema_path: str, columns: list[str]) -> None:
+def save_schema(spark: SparkSession, schema_path: str, columns: list[str], batch_id: int) -> None:
+    """Keep the column list as of ``batch_id`` in its own folder (a replayed
+    batch rewrites only its own folder)."""
     spark.createDataFrame([(json.dumps(columns),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(schema_path)
+        .write.mode("overwrite").text(f"{schema_path}/batch={batch_id}")
 
 
 def widen(columns: list[str], seen: list[str]) -> list[str]:
@@ -117,7 +121,7 @@ def ingest_csv(spark: SparkSession, landing_glob: str, bronze_path: str, checkpo
             if any(r["pos"] >= width - 1 for r in names):
                 raise ValueError(f"a header has {width} or more columns; raise the landing width")
             columns = widen(load_schema(spark, schema_path), [r["name"] for r in names])
-            save_schema(spark, schema_path, columns)
+            save_schema(spark, schema_path, columns, batch_id)
             write_batch(bind_by_header(batch, columns), bronze_path, batch_id)
         finally:
             batch.unpersist()
