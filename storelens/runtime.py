@@ -22,16 +22,12 @@ def use_reporting_time_zone(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set: storelens jobs need a shared folder "
-            "for tables, checkpoints and lineage cuts"
-        )
-    return root.rstrip("/")
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    Without one, a folder in the warehouse serves, which a cluster shares too.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
