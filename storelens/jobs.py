@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens import runtime
 from storelens.plans import approx, crm, customers, inventory, quality, sales
 from storelens.plans.star import REPORTING_DATE, Silver, Star
-from storelens.sources.tables import read_sources
+from storelens.sources.tables import SOURCE_TABLES, read_sources, source_path
 
 
 def _silver(spark: SparkSession, source_dir: str) -> Silver:
@@ -168,6 +168,11 @@ def account_parent_rollup(spark, source_dir) -> DataFrame:
     return customers.account_parent_rollup(star, star.silver.accounts)
 
 
+def star_key_audit(spark, source_dir) -> DataFrame:
+    """Which fact rows lose their dimension row, or are multiplied by repeated keys."""
+    return quality.star_key_audit(_star(spark, source_dir))
+
+
 # CRM -----------------------------------------------------------------------
 
 def stage_conversion(spark, source_dir) -> DataFrame:
@@ -219,6 +224,12 @@ def duplicate_transactions(spark, source_dir) -> DataFrame:
     return quality.duplicate_transactions(_silver(spark, source_dir).sources.transactions)
 
 
+def transaction_column_profile(spark, source_dir) -> DataFrame:
+    """What each column of the transaction files holds, and the type that fits it."""
+    bronze = _silver(spark, source_dir).sources.transactions
+    return quality.column_profile(bronze, [c for c in bronze.columns if c not in ("source_file", "landed_at")])
+
+
 def late_arriving_transactions(spark, source_dir) -> DataFrame:
     return quality.late_arriving_transactions(_silver(spark, source_dir).transactions)
 
@@ -232,16 +243,35 @@ def approx_net_amount_quantiles(spark, source_dir) -> DataFrame:
 
 
 def approx_top_products_by_units(spark, source_dir) -> DataFrame:
-    return approx.heavy_products_by_units(_star(spark, source_dir).fact_sales, 0.01)
+    return approx.heavy_products_by_units(_star(spark, source_dir).sales, 0.01)
 
 
 # Gold tables ---------------------------------------------------------------
 
 def fact_sales(spark, source_dir) -> DataFrame:
-    """Rebuild the sales fact and replace the stored table."""
-    from storelens.plans.publish import refresh_table
-    star = _star(spark, source_dir)
-    return refresh_table(star.fact_sales, f"{runtime.new_run_dir(spark, 'fact_sales')}/fact_sales")
+    """Rebuild the sales fact and replace the stored table of that name."""
+    from storelens.plans.publish import GOLD_DATABASE, publish_table
+    run = runtime.new_run_dir(spark, "fact_sales")
+    return publish_table(_star(spark, source_dir).fact_sales, f"{GOLD_DATABASE}.fact_sales", run, f"{run}/catalog")
+
+
+def dim_calendar(spark, source_dir) -> DataFrame:
+    """Generate the calendar and replace the stored table of that name."""
+    from storelens.plans.publish import GOLD_DATABASE, publish_table
+    run = runtime.new_run_dir(spark, "dim_calendar")
+    return publish_table(_star(spark, source_dir).dim_calendar, f"{GOLD_DATABASE}.dim_calendar", run, f"{run}/catalog")
+
+
+def publish_gold_catalog(spark, source_dir) -> DataFrame:
+    """Publish the five gold objects by name, refresh them once more, and list
+    what other sessions then find under those names."""
+    from storelens.plans.publish import describe_gold
+    from storelens.plans.refresh import publish_gold, refresh_silver_tables
+    run = _run(spark, "publish_gold_catalog")
+    for _ in range(2):
+        star = refresh_silver_tables(spark, {e: source_path(source_dir, t) for e, t in SOURCE_TABLES.items()}, run, REPORTING_DATE)
+        publish_gold(star, run)
+    return describe_gold(spark)
 
 
 def dim_customer(spark, source_dir) -> DataFrame:

@@ -4,9 +4,9 @@ Each node points to its parent; a top points to itself with zero steps. Every
 round replaces a node's pointer by its pointer's pointer and adds the step
 counts, so a chain of depth d resolves in about log2(d) rounds of one join
 each, whatever the number of nodes. Each round is checkpointed to cut lineage,
-and the loop stops as soon as no pointer moves.
+and the rounds stop as soon as no pointer moves.
 
-Chains that loop never reach a top. After enough rounds every pointer of such
+Chains that loop never reach a top, even if their pointers come to rest. After enough rounds every pointer of such
 a chain sits on its loop; carrying the smallest id seen along each jump then
 identifies the loop's smallest id, which becomes the top, and depths are
 measured again with that edge cut.
@@ -31,8 +31,8 @@ def _initial(parents: DataFrame, carry_min: bool) -> DataFrame:
     return parents.select(*cols)
 
 
-def _jump(state: DataFrame, max_rounds: int, carry_min: bool) -> tuple[DataFrame, bool]:
-    """Pointer doubling; returns the state and whether every walk ended."""
+def _jump(state: DataFrame, max_rounds: int, carry_min: bool) -> DataFrame:
+    """Pointer doubling until no pointer moves, or for ``max_rounds``."""
     for _ in range(max_rounds):
         ahead = state.select(F.col("node").alias("_n"), F.col("ptr").alias("_p"), F.col("steps").alias("_s"),
                              *([F.col("path_min").alias("_m")] if carry_min else []))
@@ -45,8 +45,8 @@ def _jump(state: DataFrame, max_rounds: int, carry_min: bool) -> tuple[DataFrame
         moved = state.filter(F.col("_moved")).limit(1).count() > 0
         state = state.drop("_moved")
         if not moved:
-            return state, True
-    return state, False
+            break
+    return state
 
 
 def resolve_tops(parents: DataFrame) -> DataFrame:
@@ -58,10 +58,10 @@ def resolve_tops(parents: DataFrame) -> DataFrame:
     n = parents.count()
     rounds = max(1, math.ceil(math.log2(max(n, 2))) + 1)
 
-    state, finished = _jump(_initial(parents, False), rounds, carry_min=False)
-    if not finished:
-        walked, _ = _jump(_initial(parents, True), rounds, carry_min=True)
-        tops = parents.filter(F.col("parent").isNull()).select(F.col("node").alias("_top"))
+    state = _jump(_initial(parents, False), rounds, carry_min=False)
+    tops = parents.filter(F.col("parent").isNull()).select(F.col("node").alias("_top"))
+    if state.join(tops, state["ptr"] == tops["_top"], "left_anti").limit(1).count():
+        walked = _jump(_initial(parents, True), rounds, carry_min=True)
         # Pointers that are not tops now sit on loops, and cover each loop.
         on_loop = (walked.join(tops, walked["ptr"] == tops["_top"], "left_anti")
                    .select(F.col("ptr").alias("_loop")).distinct())
@@ -70,5 +70,5 @@ def resolve_tops(parents: DataFrame) -> DataFrame:
         cut = (parents.join(loop_min, parents["node"] == loop_min["_cut"], "left")
                .select("node", F.when(F.col("_cut").isNotNull(), F.lit(None).cast(parents.schema["parent"].dataType))
                        .otherwise(F.col("parent")).alias("parent")))
-        state, _ = _jump(_initial(cut, False), rounds, carry_min=False)
+        state = _jump(_initial(cut, False), rounds, carry_min=False)
     return state.select("node", F.col("ptr").alias("top"), F.col("steps").cast("int").alias("depth"))

@@ -136,11 +136,17 @@ DIMENSIONS: dict[str, Dimension] = {
 _JOIN_KEYS = {"customer": "customer_id", "product": "product_id", "calendar": "transaction_date"}
 
 
+def sales_for(star, dims: Sequence[str]) -> DataFrame:
+    """The sales fact, with customers only where a dimension needs them."""
+    needed = any(DIMENSIONS[d].table == "customer" or "customer_id" in DIMENSIONS[d].needs for d in dims)
+    return star.fact_sales if needed else star.sales
+
+
 def star_rows(star, dims: Sequence[str], fact_columns: Sequence[str], where: Column | None = None,
               fact: DataFrame | None = None) -> DataFrame:
     """Fact rows (or pre-aggregated fact rows) left-joined to the dimension
     tables the ``dims`` need, with each dimension computed as a column."""
-    df = fact if fact is not None else star.fact_sales
+    df = fact if fact is not None else sales_for(star, dims)
     if where is not None and fact is None:
         df = df.filter(where)
     tables = {DIMENSIONS[d].table for d in dims}
@@ -157,12 +163,14 @@ def star_rows(star, dims: Sequence[str], fact_columns: Sequence[str], where: Col
 def query_metrics(star, dims: Sequence[str] = (), measures: Sequence[str] = ALL_MEASURES,
                   where: Column | None = None) -> DataFrame:
     """``measures`` by any subset of ``dims``; no dims gives the grand total.
-    Ratios are recomputed at each grain. ``where`` filters fact rows first."""
+    Ratios are recomputed at each grain. ``where`` filters fact rows first, by
+    columns other than the customer's unless a dimension is the customer's."""
     for d in dims:
         if d not in DIMENSIONS:
             raise ValueError(f"unknown dimension {d!r}")
     bases = _needed_bases(measures)
-    fact = star.fact_sales if where is None else star.fact_sales.filter(where)
+    fact = sales_for(star, dims)
+    fact = fact if where is None else fact.filter(where)
     joined_tables = {DIMENSIONS[d].table for d in dims} - {"fact"}
 
     if "distinct_transactions" in bases or not joined_tables:

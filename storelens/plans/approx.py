@@ -32,16 +32,11 @@ def approx_net_amount_quantiles(silver_transactions: DataFrame, quantiles=(0.5,
 def heavy_products_by_units(fact: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of all units sold, with their units.
 
-    Per-product sums are aggregated partially on every partition before the
-    shuffle, so the product count, not the fact size, bounds the work after
-    the scan, and the figures are exact (within any error bound). The total
-    is one scalar from a partially aggregated pass.
+    Sums per product are formed where the sales lie, and their total comes from
+    the same sums, so the fact is read once and the figures are exact.
     """
-    total = fact.agg(F.sum("quantity").alias("u")).first()["u"]
     per_product = fact.groupBy("product_id").agg(F.sum("quantity").alias("units"))
-    if total is None:
-        return per_product.filter(F.lit(False)).select(
-            "product_id", F.col("units").cast("double").alias("units_estimate"))
+    total = per_product.agg(F.sum("units")).scalar()
     # A hair below the exact threshold so binary rounding never drops a boundary product.
-    return (per_product.filter(F.col("units") >= F.lit(share * float(total) * (1 - 1e-12)))
+    return (per_product.filter(F.col("units") >= total * F.lit(share * (1 - 1e-12)))
             .select("product_id", F.col("units").cast("double").alias("units_estimate")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from storelens.operators import ranking
 from storelens.operators.hierarchy import resolve_tops
@@ -41,18 +41,14 @@ def customer_rfm(star, as_of=None) -> DataFrame:
 def customer_cohort_revenue(star) -> DataFrame:
     """Revenue and active customers by first-purchase month and months since.
 
-    First purchases are a partially aggregated ``min`` per customer joined
-    back, rather than a window over each customer's rows, so one very active
-    customer never has to fit in a single task.
-    """
+    Sales are summed by customer and month first; a customer's first month is
+    then found over those few rows."""
     sales = star.fact_sales.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
-    cohorts = sales.groupBy("customer_id").agg(F.trunc(F.min("transaction_date"), "month").alias("cohort_month"))
-    month_index = lambda d: F.year(d) * 12 + F.month(d)
-    return (sales.join(cohorts, "customer_id")
-            .withColumn("months_since", (month_index(F.col("transaction_date")) - month_index(F.col("cohort_month"))).cast("int"))
-            .groupBy("cohort_month", "months_since").agg(
-                F.count_distinct("customer_id").alias("active_customers"),
-                F.sum("net_amount").alias("revenue")))
+    monthly = sales.groupBy("customer_id", F.trunc("transaction_date", "month").alias("month")).agg(F.sum("net_amount").alias("revenue"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    months = F.months_between("month", "cohort_month").cast("int")
+    return (monthly.withColumn("cohort_month", first).groupBy("cohort_month", months.alias("months_since"))
+            .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast("decimal(34,2)").alias("revenue")))
 
 
 def account_parents(accounts: DataFrame) -> DataFrame:

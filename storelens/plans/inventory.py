@@ -57,7 +57,7 @@ def stock_cover_days(star, as_of=None, days: int = 30) -> DataFrame:
     as_of = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     window = (F.col("transaction_date") > F.lit(as_of - dt.timedelta(days=days))) & (
         F.col("transaction_date") <= F.lit(as_of))
-    recent = (star.fact_sales.filter(window).groupBy("product_id", "store_id")
+    recent = (star.sales.filter(window).groupBy("product_id", "store_id")
               .agg(F.sum("quantity").alias("units")))
     positions = current_inventory_position(star)
     units = F.coalesce(F.col("units"), F.lit(0)).cast("bigint")

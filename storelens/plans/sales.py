@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from storelens.functions.money import usd_text
-from storelens.operators import joins, ranking
+from storelens.operators import ranking
 from storelens.operators.metrics import ALL_MEASURES, query_metrics, sales_metrics, star_rows
 
 TREND_GRAINS = {
@@ -38,8 +38,8 @@ def formatted_kpis(star) -> DataFrame:
     The average is divided in decimal arithmetic so the half-up rounding to
     cents sees the exact quotient rather than a binary double.
     """
-    totals = sales_metrics(star.fact_sales, [], ["revenue", "total_discount", "transaction_count"])
-    aov = F.try_divide(F.col("revenue"), F.col("transaction_count"))
+    totals = sales_metrics(star.sales, [], ["revenue", "total_discount", "transaction_count"])
+    aov = F.try_divide(F.col("revenue").cast("decimal(24,2)"), F.col("transaction_count").cast("decimal(13,0)"))
     return totals.select(
         usd_text("revenue").alias("revenue_usd"),
         usd_text("total_discount").alias("total_discount_usd"),
@@ -162,7 +162,7 @@ def _latest_product_names(star) -> DataFrame:
 def top_products(star, by: str = "units_sold", k: int = 10) -> DataFrame:
     """The ``k`` best-selling products by ``units_sold`` or ``revenue``, with
     the shared rank, name and category."""
-    per_product = star.fact_sales.groupBy("product_id").agg(
+    per_product = star.sales.groupBy("product_id").agg(
         F.sum("quantity").alias("units_sold"), F.sum("net_amount").alias("revenue"))
     best = ranking.top_k(per_product, [F.col(by).desc_nulls_last(), F.col("product_id").asc()], k)
     ranked = ranking.rank_by(best, by)
@@ -172,7 +172,7 @@ def top_products(star, by: str = "units_sold", k: int = 10) -> DataFrame:
 
 def store_top_products(star, k: int = 5) -> DataFrame:
     """The ``k`` highest-revenue products of each store (raw store ids)."""
-    per_pair = star.fact_sales.groupBy("store_id", "product_id").agg(
+    per_pair = star.sales.groupBy("store_id", "product_id").agg(
         F.sum("net_amount").alias("revenue"), F.sum("quantity").alias("units_sold"))
     top = ranking.top_k_per_group(per_pair, ["store_id"],
                                   [F.col("revenue").desc_nulls_last(), F.col("product_id").asc()], k)
@@ -184,7 +184,3 @@ def store_performance(star, stores: DataFrame | None = None) -> DataFrame:
     dimension keyed by ``store_id`` is supplied."""
     per_store = query_metrics(star, ["store_id"])
     return per_store if stores is None else per_store.join(stores, "store_id", "left")
-
-
-def join_calendar_rows(star, df: DataFrame, cols) -> DataFrame:
-    return joins.join_calendar(df, star.dim_calendar, star.calendar_days, cols)

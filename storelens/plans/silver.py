@@ -69,7 +69,8 @@ def clean_transactions(df: DataFrame) -> DataFrame:
     Rows without a transaction, product or store id are dropped (blank ids are
     kept). Text stays untrimmed. Unparseable numbers and timestamps become NULL;
     ``rejected_rows`` reports them. Columns the files did not carry (such as
-    ``promo_code`` on early files) come through as NULL.
+    ``promo_code`` on early files) come through as NULL, and columns that later
+    files add follow the known ones unchanged.
     """
     for c in ("promo_code", "source_file"):
         if c not in df.columns:
@@ -85,7 +86,7 @@ def clean_transactions(df: DataFrame) -> DataFrame:
     return (typed
             .withColumn("gross_amount", gross)
             .withColumn("net_amount", rules.net_amount("gross_amount", "discount_amount"))
-            .select(SILVER_TRANSACTION_COLUMNS))
+            .select(*SILVER_TRANSACTION_COLUMNS, *(f"`{c}`" for c in df.columns if c not in SILVER_TRANSACTION_COLUMNS)))
 
 
 def clean_products(df: DataFrame, processed_at: Column | None = None) -> DataFrame:

@@ -90,6 +90,9 @@ class Star:
         return self._pick("fact_sales", lambda: gold.fact_sales(
             self.silver.transactions, self.silver.opportunities, self.dim_customer))
 
-
-def star_from_sources(spark: SparkSession, sources: RetailSources, as_of=REPORTING_DATE) -> Star:
-    return Star(spark, Silver(sources, as_of))
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The sales fact without ``customer_id``. Each sale has one customer, so
+        analyses that need none read this and skip the attribution."""
+        return self._pick("fact_sales", lambda: gold.fact_sales(
+            self.silver.transactions, self.silver.opportunities, None, attribute_unmatched=False)).drop("customer_id")

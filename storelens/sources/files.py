@@ -6,8 +6,9 @@ by the names in each file's own header rather than by position, so a file
 with reordered columns cannot swap values, and a file with a new trailing
 column widens the kept schema while older rows read that column as NULL.
 
-Rows are parsed without a header into a wide row of positional text fields;
-a file's header is the first row of its first block. Every value stays the
+Rows are parsed without a header into a wide row of positional text fields,
+which doubles in width until the widest header fits; a file's header is its
+first row. Every value stays the
 file's text. ``source_file`` is the file's name and ``landed_at`` its
 modification time.
 """
@@ -18,13 +19,16 @@ import json
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
+from storelens.runtime import path_exists
+from storelens.sources.tables import ANY_FILE_AGE
 from storelens.streaming.sinks import read_batches, run_available, write_batch
 
-# Positional text fields read per line; a header wider than this is an error.
-DEFAULT_MAX_COLUMNS = 64
+# Positional text fields tried first; wider headers are read again with more.
+FIRST_WIDTH = 64
 # An unquoted empty field is NULL and a quoted empty field ("") is an empty
 # string. Spark maps both to its null marker when that marker is the empty
 # string, so the marker is set to a character that never occurs in text.
@@ -38,12 +42,11 @@ def _raw_schema(width: int) -> T.StructType:
 def load_schema(spark: SparkSession, schema_path: str) -> list[str]:
     """Column names kept from earlier runs (empty before the first file).
     Every saved list extends the one before, so the longest is current."""
-    try:
-        rows = spark.read.text(f"{schema_path}/*").collect()
-    except Exception:
+    if not path_exists(spark, schema_path):
         return []
-    lists = [json.loads(r["value"]) for r in rows]
-    return max(lists, key=len) if lists else []
+    saved = spark.read.text(f"{schema_path}/*").select("value", F.length("value").alias("n"))
+    newest = saved.orderBy(F.desc("n")).first()
+    return json.loads(newest["value"]) if newest else []
 
 
 def save_schema(spark: SparkSession, schema_path: str, columns: list[str], batch_id: int) -> None:
@@ -62,11 +65,16 @@ def widen(columns: list[str], seen: list[str]) -> list[str]:
     return out
 
 
-def read_landing_stream(spark: SparkSession, landing_glob: str, width: int = DEFAULT_MAX_COLUMNS,
-                        max_files_per_trigger: int | None = None, multiline: bool = False) -> DataFrame:
-    """New CSV files under ``landing_glob`` as rows of positional text."""
+def read_landing_stream(spark: SparkSession, landing_glob: str, width: int = FIRST_WIDTH,
+                        max_files_per_trigger: int | None = None, multiline: bool = True) -> DataFrame:
+    """New CSV files under ``landing_glob`` as rows of positional text.
+
+    Files count as new however old their modification time is. Quoted fields
+    may hold doubled quotes and, with ``multiline``, line breaks.
+    """
     reader = (spark.readStream.schema(_raw_schema(width))
               .option("header", False).option("multiLine", multiline)
+              .option("escape", '"').option("maxFileAge", ANY_FILE_AGE)
               .option("nullValue", NULL_MARKER)
               .option("mode", "PERMISSIVE"))
     if max_files_per_trigger:
@@ -99,8 +107,8 @@ class IngestResult:
 
 
 def ingest_csv(spark: SparkSession, landing_glob: str, bronze_path: str, checkpoint: str,
-               schema_path: str, width: int = DEFAULT_MAX_COLUMNS,
-               max_files_per_trigger: int | None = None) -> IngestResult:
+               schema_path: str, width: int = FIRST_WIDTH,
+               max_files_per_trigger: int | None = None, multiline: bool = True) -> IngestResult:
     """Land every CSV file not processed yet into the bronze table, then stop.
 
     Each micro-batch learns the headers of its files, widens and saves the
@@ -108,7 +116,7 @@ def ingest_csv(spark: SparkSession, landing_glob: str, bronze_path: str, checkpo
     replayed batch rewrites the same rows. Returns the bronze table, its row
     count and the kept columns.
     """
-    stream = read_landing_stream(spark, landing_glob, width, max_files_per_trigger)
+    too_wide = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -119,23 +127,24 @@ def ingest_csv(spark: SparkSession, landing_glob: str, bronze_path: str, checkpo
                      .select(F.posexplode("h").alias("pos", "name")).filter(F.col("name").isNotNull())
                      .groupBy("name").agg(F.min("pos").alias("pos")).orderBy("pos", "name").collect())
             if any(r["pos"] >= width - 1 for r in names):
-                raise ValueError(f"a header has {width} or more columns; raise the landing width")
+                too_wide.append(width)
+                raise ValueError(f"a header has {width} or more columns")
             columns = widen(load_schema(spark, schema_path), [r["name"] for r in names])
             save_schema(spark, schema_path, columns, batch_id)
             write_batch(bind_by_header(batch, columns), bronze_path, batch_id)
         finally:
             batch.unpersist()
 
-    run_available(stream, process, checkpoint)
+    while True:
+        try:
+            run_available(read_landing_stream(spark, landing_glob, width, max_files_per_trigger, multiline), process, checkpoint)
+            break
+        except StreamingQueryException:
+            if width not in too_wide:
+                raise
+            width *= 2  # the failed batch is replayed with room for its header
     table = read_batches(spark, bronze_path)
     columns = load_schema(spark, schema_path)
     table = table.select(*[F.col(c) if c in table.columns else F.lit(None).cast("string").alias(c) for c in columns],
                          "source_file", "landed_at")
     return IngestResult(table, table.count(), columns)
-
-
-def schema_report(spark: SparkSession, schema_path: str) -> DataFrame:
-    """The kept landing schema: position, column name and type (all text)."""
-    columns = load_schema(spark, schema_path)
-    return spark.createDataFrame([(i, c, "string") for i, c in enumerate(columns)],
-                                 "position int, column_name string, data_type string")

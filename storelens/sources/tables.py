@@ -6,6 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# File streams ignore files much older than the newest one they have seen unless
+# told otherwise; backfills and copies that keep file times must be read too.
+ANY_FILE_AGE = "36500d"
+
 SOURCE_TABLES = {
     "transactions": "pos_transactions",
     "products": "product_catalog",
@@ -15,23 +19,6 @@ SOURCE_TABLES = {
 }
 
 
-def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
-    """A snapshot of a catalog table, or of a Parquet folder when given a path."""
-    if "/" in name_or_path:
-        return spark.read.parquet(name_or_path)
-    return spark.read.table(name_or_path)
-
-
-def stream_table(spark: SparkSession, name_or_path: str, schema=None, **options) -> DataFrame:
-    """Rows appended to a catalog table or a Parquet folder, as a stream."""
-    reader = spark.readStream.options(**options)
-    if "/" in name_or_path:
-        if schema is None:
-            schema = spark.read.parquet(name_or_path).schema
-        return reader.schema(schema).parquet(name_or_path)
-    return reader.table(name_or_path)
-
-
 def stream_parquet(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
     """Files appended under a Parquet folder (or one Parquet file) as a
     stream. A single file is addressed through a one-file glob so the file
@@ -41,7 +28,7 @@ def stream_parquet(spark: SparkSession, path: str, schema=None, **options) -> Da
     trimmed = path.rstrip("/")
     parent, _, leaf = trimmed.rpartition("/")
     glob = f"{parent}/{leaf[:-1]}[{leaf[-1]}]"
-    return (spark.readStream.schema(schema).options(**options)
+    return (spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE).options(**options)
             .option("basePath", parent).parquet(glob))
 
 

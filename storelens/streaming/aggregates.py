@@ -25,6 +25,7 @@ def maintain_aggregate(spark: SparkSession, stream: DataFrame, keys: Sequence[Co
     table = VersionedTable(spark, result_path, grouped.schema)
 
     def process(updates: DataFrame, batch_id: int) -> None:
+        updates = updates.persist()  # read twice below; the stateful stage must run once
         previous = table.read_version(batch_id - 1)
         same_key = None
         for k in key_names:
@@ -32,6 +33,7 @@ def maintain_aggregate(spark: SparkSession, stream: DataFrame, keys: Sequence[Co
             same_key = cond if same_key is None else same_key & cond
         kept = previous.join(updates, same_key, "left_anti")
         table.write_version(kept.unionByName(updates), batch_id)
+        updates.unpersist()
 
     query = (grouped.writeStream.outputMode("update").foreachBatch(process)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

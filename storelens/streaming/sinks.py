@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from storelens.runtime import path_exists
+
 
 def drain(query) -> None:
     """Block until a stream started with ``availableNow`` has processed all
@@ -26,13 +28,6 @@ def run_available(stream: DataFrame, process_batch: Callable[[DataFrame, int], N
     drain(query)
 
 
-def append_stream(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
-    """Append a stream to a table folder with Spark's exactly-once file sink."""
-    query = (stream.writeStream.format(fmt).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start(path))
-    drain(query)
-
-
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch={batch_id}"
 
@@ -40,9 +35,11 @@ def batch_folder(path: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, path: str, batch_id: int, cluster_by: Sequence[str] = ()) -> None:
     """Write one micro-batch to its own folder, replacing what a failed
     attempt of the same batch left. Rows are range-partitioned and sorted by
-    ``cluster_by`` so readers can skip files by those keys."""
+    ``cluster_by`` so readers can skip files by those keys; a hash of the first
+    column spreads keys with few values over all tasks."""
     if cluster_by:
-        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        spread = F.xxhash64(df.columns[0])
+        df = df.repartitionByRange(*cluster_by, spread).sortWithinPartitions(*cluster_by)
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
@@ -60,18 +57,24 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | None = Non
     return df.drop("batch")
 
 
+def create_database(spark: SparkSession, name: str, catalog_root: str | None = None) -> None:
+    location = f" LOCATION '{catalog_root}/{name}.db'" if catalog_root else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{location}")
+
+
 def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None,
                    catalog_root: str | None = None) -> None:
     """Expose the table folder at ``path`` as catalog table ``name`` with a
-    comment. The table is external: dropping an earlier registration never
-    touches data."""
+    comment, in place of an earlier registration. The table is external, so
+    replacing it never touches data; folders of batches become its partitions."""
     db, _, _ = name.rpartition(".")
     if db:
-        location = f" LOCATION '{catalog_root}/{db}.db'" if catalog_root else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{location}")
+        create_database(spark, db, catalog_root)
     if spark.catalog.tableExists(name):
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (mergeSchema 'true') LOCATION '{path}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     if comment:
         escaped = comment.replace("'", "\\'")
         spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")
@@ -104,10 +107,9 @@ class VersionedTable:
             f"{self.path}/current")
 
     def current_version(self) -> int:
-        try:
-            row = self.spark.read.schema("version long").json(f"{self.path}/current").first()
-        except Exception:
+        if not path_exists(self.spark, f"{self.path}/current"):
             return -1
+        row = self.spark.read.schema("version long").json(f"{self.path}/current").first()
         return -1 if row is None else int(row["version"])
 
     def read_current(self) -> DataFrame:

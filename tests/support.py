@@ -30,22 +30,23 @@ def duckdb_rows(source_dir: str, sql: str):
 def _norm(v):
     if isinstance(v, bool) or v is None:
         return v
-    if isinstance(v, (int, float, decimal.Decimal)):
-        return float(v)
+    if isinstance(v, int):
+        return decimal.Decimal(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
 def _sort_key(row):
-    return tuple((v is None, type(v).__name__, "" if v is None else (round(v, 6) if isinstance(v, float) else v))
-                 for v in row)
+    return tuple((v is None, isinstance(v, (float, decimal.Decimal)), "" if v is None else
+                  round(float(v), 6) if isinstance(v, (float, decimal.Decimal)) else v) for v in row)
 
 
 def _close(a, b, rel):
     if a is None or b is None:
         return a is None and b is None
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, float) or isinstance(b, float):  # decimals and whole numbers must agree exactly
+        a, b = float(a), float(b)
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)

@@ -30,3 +30,12 @@ def test_chains_and_loops(spark):
     df = spark.createDataFrame(list(parents.items()), "node string, parent string")
     got = {r.node: (r.top, r.depth) for r in resolve_tops(df).collect()}
     assert got == brute_force(parents)
+
+
+def test_loops_of_any_length(spark):
+    parents = {}
+    for n in (1, 2, 3, 4, 8):
+        parents.update({f"{n}-{i}": f"{n}-{(i + 1) % n}" for i in range(n)})
+        parents.update({f"{n}-in": f"{n}-{n - 1}", f"{n}-far": f"{n}-in"})
+    df = spark.createDataFrame(list(parents.items()), "node string, parent string")
+    assert {r.node: (r.top, r.depth) for r in resolve_tops(df).collect()} == brute_force(parents)

@@ -18,6 +18,14 @@ def test_no_python_udfs_and_pushdown(spark):
     assert "PushedFilters: [IsNotNull(transaction_id), IsNotNull(product_id), IsNotNull(store_id)]" in plan
 
 
+def test_customers_are_attributed_only_where_needed(spark):
+    source = data_dir("sf0.001")
+    for name in ["sales_by_channel", "sales_kpis", "store_top_products", "top_products_by_units"]:
+        plan = _plan(getattr(jobs, name)(spark, source))
+        assert "ordinal" not in plan and "crm_accounts" not in plan
+    assert "ordinal" in _plan(jobs.customer_rfm(spark, source))
+
+
 def test_attribution_plan_independent_of_customer_count(spark):
-    plan = _plan(jobs._star(spark, data_dir("sf0.01")).fact_sales)
-    assert "CASE WHEN" not in plan or plan.count("CASE WHEN") < 10
+    sizes = {len(_plan(jobs._star(spark, data_dir(scale)).fact_sales).splitlines()) for scale in ("sf0.001", "sf0.1")}
+    assert len(sizes) == 1
