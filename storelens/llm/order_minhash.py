@@ -20,6 +20,8 @@ from storelens.operators.ordinals import number_sorted
 from storelens.runtime import new_run_dir
 
 HASHES = 24
+PAIRED_WITH = (1, 5, 11)
+"""Each selected k-mer is paired with those of the hash functions so many places on."""
 _PLACE_BITS = 24
 _TASK_CHARS = 8_000_000
 
@@ -39,7 +41,7 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     hashed = numbered.select(*keys, *(F.shiftleft(F.shiftright(F.xxhash64("kmer", F.lit(i)), _PLACE_BITS), _PLACE_BITS)
                                       .bitwiseOR(place).alias(f"h{i}") for i in range(HASHES)))
     least = hashed.groupBy(*keys).agg(*(F.min(f"h{i}").alias(f"h{i}") for i in range(HASHES)))
-    return least.select(*keys, F.array(*(_ordered_pair(f"h{i}", f"h{(i + 1) % HASHES}") for i in range(HASHES))).alias("parts"))
+    return least.select(*keys, F.array(*(_ordered_pair(f"h{i}", f"h{(i + step) % HASHES}") for step in PAIRED_WITH for i in range(HASHES))).alias("parts"))
 
 
 def _ordered_pair(a: str, b: str) -> Column:
@@ -50,7 +52,7 @@ def _ordered_pair(a: str, b: str) -> Column:
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal parts of two fingerprints."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x) / F.lit(float(HASHES))
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x) / F.lit(float(HASHES * len(PAIRED_WITH)))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
