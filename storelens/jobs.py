@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens import runtime
-from storelens.plans import approx, crm, customers, inventory, quality, sales
+from storelens.plans import approx, crm, customers, inventory, movements, quality, sales
 from storelens.plans.star import REPORTING_DATE, Silver, Star
 from storelens.sources.tables import SOURCE_TABLES, read_sources, source_path
 
@@ -246,6 +246,30 @@ def approx_top_products_by_units(spark, source_dir) -> DataFrame:
     return approx.heavy_products_by_units(_star(spark, source_dir).sales, 0.01)
 
 
+# Movements over time -------------------------------------------------------
+
+def price_realisation(spark, source_dir) -> DataFrame:
+    """Prices charged against the list price valid at each sale, by category and month."""
+    s = _silver(spark, source_dir)
+    return movements.price_realisation(s.transactions, s.products)
+
+
+def opportunity_stage_moves(spark, source_dir) -> DataFrame:
+    """How opportunities move between stages, with amounts and days taken."""
+    return movements.opportunity_stage_moves(_silver(spark, source_dir).sources.opportunities)
+
+
+def stock_movement_check(spark, source_dir) -> DataFrame:
+    """Deliveries and losses: stock changes that sales do not explain."""
+    s = _silver(spark, source_dir)
+    return movements.stock_movement_check(s.inventory, s.transactions)
+
+
+def store_demand_forecast(spark, source_dir) -> DataFrame:
+    """Daily units expected per store in the reporting month, beside units sold."""
+    return movements.store_demand_forecast(_silver(spark, source_dir).transactions, REPORTING_DATE.replace(day=1))
+
+
 # Gold tables ---------------------------------------------------------------
 
 def fact_sales(spark, source_dir) -> DataFrame:
