@@ -48,16 +48,17 @@ def has_letter(text: str) -> bool:
 
 
 def word_features(word: str) -> list[str]:
-    """Affixes, n-grams and the word itself, told apart by their marks."""
+    """The word itself, affixes and n-grams; marks at its ends tell them apart."""
     word = f"^{word.lower()}$"
     n = len(word)
-    return [word, *(word[:i] for i in range(2, min(5, n))), *(word[-i:] for i in range(2, min(5, n))),
-            *(f"+{word[i:i + 2]}" for i in range(1, n - 2)), *(f"+{word[i:i + 3]}" for i in range(1, n - 3))]
+    return [word, *[word[:i] for i in range(2, min(5, n))], *[word[-i:] for i in range(2, min(5, n))],
+            *[word[i:i + 2] for i in range(1, n - 2)], *[word[i:i + 3] for i in range(1, n - 3)]]
 
 
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marginal label probabilities of all words of several texts, and summed
-    probabilities of each pair of neighbouring labels.
+def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray,
+                     with_pairs: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Marginal label probabilities of all words of several texts, and (zero
+    unless ``with_pairs``) summed probabilities of neighbouring labels.
 
     ``scores`` holds the texts' words one after another; every step advances
     all texts that are long enough.
@@ -83,8 +84,9 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.nd
         later = back[own] * local[own]
         later /= later.sum(axis=1, keepdims=True)
         back[before] = later @ step.T
-        norm = (ahead[before] * back[before]).sum(axis=1, keepdims=True)
-        pairs += (ahead[before] / norm).T @ later * step
+        if with_pairs:
+            norm = (ahead[before] * back[before]).sum(axis=1, keepdims=True)
+            pairs += (ahead[before] / norm).T @ later * step
     marginal = ahead * back
     marginal /= marginal.sum(axis=1, keepdims=True)
     return marginal[place], pairs
@@ -120,7 +122,7 @@ class WordTagger:
             for word in new:
                 text = word.decode(errors="replace")
                 letters = has_letter(text)
-                own = [r for f in word_features(text) if (r := get(f)) is not None] if letters else []
+                own = [r for r in map(get, word_features(text)) if r is not None] if letters else []
                 found += own
                 sizes.append(len(own))
                 lettered.append(letters)
@@ -138,7 +140,7 @@ class WordTagger:
         split = [split_words(x) for x in texts]
         lengths = np.array([len(w) for w in split], np.int64)
         scores = self._learned([w for words in split for w in words])
-        marginal, _ = forward_backward(scores[:, :-1], self.transitions, lengths)
+        marginal, _ = forward_backward(scores[:, :-1], self.transitions, lengths, with_pairs=False)
         return marginal, scores[:, -1] > 0, lengths
 
     def judge(self, texts: list[bytes]) -> tuple[list[str], list[float], list[int]]:

@@ -139,23 +139,25 @@ class PieceCodec:
         """Text of ids; control ids have none, and the first blank is not text."""
         return self._decode_chunk(ids).decode(errors="replace").replace(SPACE, " ").removeprefix(" ")
 
+    def _learn(self, chunk: str) -> tuple[bytes, bytes]:
+        ids = self._encode_chunk(chunk)
+        found = array("i", ids).tobytes(), self._decode_chunk(ids)
+        if len(chunk) <= CACHED_LENGTH:
+            if len(self._known) >= CACHED_WORDS:
+                self._known.clear()
+            self._known[chunk] = found
+        return found
+
     def round_trip(self, text: str) -> tuple[bytes, str]:
         """Ids of a text as 32-bit integers, end id last, and the text they decode
         to. Chunks seen before come from a bounded cache."""
-        ids, texts = [], []
-        for chunk in self._chunks(text):
-            found = self._known.get(chunk)
-            if found is None:
-                new = self._encode_chunk(chunk)
-                found = array("i", new).tobytes(), self._decode_chunk(new)
-                if len(chunk) <= CACHED_LENGTH:
-                    if len(self._known) >= CACHED_WORDS:
-                        self._known.clear()
-                    self._known[chunk] = found
-            ids.append(found[0])
-            texts.append(found[1])
-        ids.append(np.int32(self.end_id).tobytes())
-        return b"".join(ids), b"".join(texts).decode(errors="replace").replace(SPACE, " ").removeprefix(" ")
+        chunks = self._chunks(text)
+        found = list(map(self._known.get, chunks))
+        for i, known in enumerate(found):
+            if known is None:
+                found[i] = self._known.get(chunks[i]) or self._learn(chunks[i])
+        ids = b"".join([x[0] for x in found]) + array("i", [self.end_id]).tobytes()
+        return ids, b"".join([x[1] for x in found]).decode(errors="replace").replace(SPACE, " ").removeprefix(" ")
 
 
 @functools.cache
