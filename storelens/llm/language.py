@@ -1,8 +1,9 @@
 """Language of every word, and so of every document, by a linear-chain CRF.
 
-Each word is described by its affixes, its letter n-grams and, if it is common
-enough to be in the lexicon, itself. A conditional random field weighs these
-features for every language, together with transitions between the languages of
+Each word is described by its affixes, its letter n-grams and, as a lexicon,
+itself. Features are byte strings hashed into a table of fixed size, so the
+different words of many texts are described at once. A conditional random field
+weighs them for every language, together with transitions between the languages of
 neighbouring words, and forward-backward gives each word's probabilities. A
 document gets the language that holds most of its words; code-switched texts
 show in the score and in the number of switches.
@@ -17,16 +18,15 @@ when nothing could be learned. Repeated rows are labelled alike.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from storelens.llm.words import split_words, utf8
+from storelens.llm.words import hash_words, slices, split_words, utf8
 
 UNDETERMINED = "und"
 SAMPLE_CHARS = 400_000
@@ -38,21 +38,35 @@ BATCH_RUNS = 128
 LEARNING_RATE = 0.3
 SWITCH_EVERY = 25
 """Words between two switches in spliced training sequences, on average."""
-CACHED_WORDS = 300_000
+FEATURE_BITS = 20
+"""The table of feature weights has two to this power rows."""
 
-_SLICE_BYTES = 4 << 20
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def has_letter(text: str) -> bool:
-    return any(map(str.isalpha, text))
+def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Table rows of all words' features, the word each belongs to, and which words
+    have a letter; the others have no features.
 
-
-def word_features(word: str) -> list[str]:
-    """The word itself, affixes and n-grams; marks at its ends tell them apart."""
-    word = f"^{word.lower()}$"
-    n = len(word)
-    return [word, *[word[:i] for i in range(2, min(5, n))], *[word[-i:] for i in range(2, min(5, n))],
-            *[word[i:i + 2] for i in range(1, n - 2)], *[word[i:i + 3] for i in range(1, n - 3)]]
+    Features are runs of two and three bytes, the first and the last four bytes,
+    and the whole word. Marks at both ends tell affixes from what is inside.
+    """
+    lettered = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
+    marked = pc.binary_join_element_wise("^", pc.utf8_lower(words.filter(pa.array(lettered))), "$", "").cast(pa.large_binary())
+    ends = np.frombuffer(marked.buffers()[1], np.int64)[:len(marked) + 1]
+    text = np.frombuffer(marked.buffers()[2] or b"", np.uint8)[:ends[-1]].astype(np.uint64)
+    sizes = np.diff(ends)
+    owner = np.repeat(np.arange(len(marked)), sizes)
+    left = np.repeat(ends[1:], sizes) - np.arange(len(text))
+    padded = np.concatenate((text, np.zeros(3, np.uint64)))
+    two = text << np.uint64(8) | padded[1:len(text) + 1]
+    three = two << np.uint64(8) | padded[2:len(text) + 2]
+    four = three << np.uint64(8) | padded[3:]
+    long = np.flatnonzero(sizes > 4)
+    found = [(two[left > 1], owner[left > 1]), (three[left > 2], owner[left > 2]), (four[ends[long]], long),
+             (four[ends[long + 1] - 4], long), (hash_words(marked.to_pylist()), np.arange(len(marked)))]
+    codes, owners = (np.concatenate(x) for x in zip(*found, strict=True))
+    return (codes * _SPREAD >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.flatnonzero(lettered)[owners], lettered
 
 
 def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray,
@@ -95,55 +109,21 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, lengths: np.nd
 class WordTagger:
     """A trained field: languages, feature weights and transitions."""
 
-    def __init__(self, languages: list[str], rows: dict[str, int], weights: np.ndarray, transitions: np.ndarray):
-        self.languages, self.rows, self.weights, self.transitions = languages, rows, weights, transitions
-
-    def __getstate__(self) -> dict:
-        return {k: self.__dict__[k] for k in ("languages", "rows", "weights", "transitions")}
-
-    @cached_property
-    def _known(self) -> dict[bytes, int]:
-        return {}
-
-    @cached_property
-    def _scores(self) -> np.ndarray:
-        """Scores of the words in ``_known``; the last column tells words with letters."""
-        return np.zeros((2 * CACHED_WORDS, len(self.languages) + 1), np.float32)
-
-    def _learned(self, words: list[bytes]) -> np.ndarray:
-        new = list({w for w in words if w not in self._known})
-        if len(self._known) + len(new) > len(self._scores):
-            self._known.clear()
-            new = list(set(words))
-            if len(new) > len(self._scores):
-                self._scores = np.zeros((2 * len(new), len(self.languages) + 1), np.float32)
-        if new:
-            get, found, sizes, lettered = self.rows.get, [], [], []
-            for word in new:
-                text = word.decode(errors="replace")
-                letters = has_letter(text)
-                own = [r for r in map(get, word_features(text)) if r is not None] if letters else []
-                found += own
-                sizes.append(len(own))
-                lettered.append(letters)
-            sums = np.concatenate((np.zeros((1, self.weights.shape[1])), np.cumsum(self.weights[found], axis=0, dtype=np.float64)))
-            ends = np.cumsum(sizes)
-            at = len(self._known)
-            self._scores[at:at + len(new), :-1] = sums[ends] - sums[ends - sizes]
-            self._scores[at:at + len(new), -1] = lettered
-            self._known.update(zip(new, range(at, at + len(new)), strict=True))
-        return self._scores[np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))]
-
-    def tag(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __init__(self, languages: list[str], weights: np.ndarray, transitions: np.ndarray):
+        self.languages, self.weights, self.transitions = languages, weights, transitions
+
+    def tag(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per word of all texts its label probabilities and whether it has a
-        letter; per text its number of words."""
-        split = [split_words(x) for x in texts]
-        lengths = np.array([len(w) for w in split], np.int64)
-        scores = self._learned([w for words in split for w in words])
-        marginal, _ = forward_backward(scores[:, :-1], self.transitions, lengths, with_pairs=False)
-        return marginal, scores[:, -1] > 0, lengths
-
-    def judge(self, texts: list[bytes]) -> tuple[list[str], list[float], list[int]]:
+        letter; per text its number of words (an empty text has one, empty)."""
+        split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
+        words = split.flatten().dictionary_encode()
+        rows, owner, lettered = word_features(words.dictionary)
+        scores = np.stack([np.bincount(owner, w[rows], len(lettered)) for w in self.weights], axis=1)
+        place, lengths = words.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
+        marginal, _ = forward_backward(scores[place], self.transitions, lengths, with_pairs=False)
+        return marginal, lettered[place], lengths
+
+    def judge(self, texts: pa.Array) -> tuple[list[str], list[float], list[int]]:
         """Language, score and number of switches of each text."""
         marginal, lettered, lengths = self.tag(texts)
         text_of = np.repeat(np.arange(len(texts)), lengths)[lettered]
@@ -180,24 +160,28 @@ def train_tagger(runs: list[tuple[str, str]]) -> WordTagger | None:
     random = np.random.default_rng(0)
     number = {language: i for i, language in enumerate(languages)}
     words, labels, lengths = _splice([(number[a], b.split(" ")) for a, b in sorted(runs)], random)
-    features = {w: word_features(w) if has_letter(w) else [] for w in set(words)}
-    times = Counter(f for w in words for f in features[w])
-    rows = {f: i for i, f in enumerate(sorted(f for f, n in times.items() if n >= MIN_FEATURE_COUNT))}
-    own_rows = {w: [rows[f] for f in found if f in rows] for w, found in features.items()}
+    coded = pa.array(words, pa.string()).dictionary_encode()
+    place = coded.indices.to_numpy()
+    flat, owner, _ = word_features(coded.dictionary)
+    used, flat = np.unique(flat, return_inverse=True)
+    often = np.bincount(flat, np.bincount(place)[owner])[flat] >= MIN_FEATURE_COUNT
+    order = np.argsort(owner[often], kind="stable")
+    flat, sizes = flat[often][order], np.bincount(owner[often], minlength=len(coded.dictionary))
+    starts = np.cumsum(sizes) - sizes
     k = len(languages)
-    weights, transitions = np.zeros((len(rows) + 1, k)), np.zeros((k, k))
+    weights, transitions = np.zeros((len(used), k)), np.zeros((k, k))
     w_square, t_square = np.full_like(weights, 1e-3), np.full_like(transitions, 1e-3)
     ends = np.cumsum(lengths)
     for _ in range(EPOCHS):
         for batch in np.array_split(random.permutation(len(lengths)), max(1, len(lengths) // BATCH_RUNS)):
             at = np.concatenate([np.arange(ends[i] - lengths[i], ends[i]) for i in batch])
-            found = [own_rows[words[i]] for i in at]
-            owner = np.repeat(np.arange(len(at)), [len(x) for x in found])
-            flat = np.fromiter((r for x in found for r in x), np.int64)
-            scores = np.stack([np.bincount(owner, weights[flat, j], len(at)) for j in range(k)], axis=1)
+            size = sizes[place[at]]
+            owner = np.repeat(np.arange(len(at)), size)
+            rows = flat[np.arange(size.sum()) + np.repeat(starts[place[at]] - np.cumsum(size) + size, size)]
+            scores = np.stack([np.bincount(owner, weights[rows, j], len(at)) for j in range(k)], axis=1)
             marginal, pairs = forward_backward(scores, transitions, lengths[batch])
             error = np.eye(k)[labels[at]] - marginal
-            slope = np.stack([np.bincount(flat, error[owner, j], len(weights)) for j in range(k)], axis=1)
+            slope = np.stack([np.bincount(rows, error[owner, j], len(weights)) for j in range(k)], axis=1)
             inside = np.ones(len(at), bool)
             inside[np.cumsum(lengths[batch])[lengths[batch] > 0] - 1] = False
             follow = np.flatnonzero(inside)
@@ -205,7 +189,9 @@ def train_tagger(runs: list[tuple[str, str]]) -> WordTagger | None:
             for value, gradient, square in ((weights, slope, w_square), (transitions, seen - pairs, t_square)):
                 square += gradient ** 2
                 value += LEARNING_RATE * gradient / np.sqrt(square)
-    return WordTagger(languages, rows, weights.astype(np.float32), transitions)
+    table = np.zeros((k, 1 << FEATURE_BITS), np.float32)
+    table[:, used] = weights.T
+    return WordTagger(languages, table, transitions)
 
 
 def _sample_runs(labelled: DataFrame) -> list[tuple[str, str]]:
@@ -240,15 +226,11 @@ def identify_languages(docs: DataFrame, tagger: WordTagger | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = utf8(batch["doc"].field("text"))
-            ends = np.cumsum([len(x) for x in texts]) // _SLICE_BYTES
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-                if not len(part):
-                    continue
-                found = shared.value.judge([texts[i] for i in part]) if shared.value else \
-                    ([UNDETERMINED] * len(part), [0.0] * len(part), [0] * len(part))
-                yield pa.record_batch([batch["doc"].slice(part[0], len(part)), pa.array(found[0]), pa.array(found[1], pa.float64()),
-                                       pa.array(found[2], pa.int64())], names=["doc", "lang_pred", "score", "switches"])
+            for part in slices(batch, batch["doc"].field("text")):
+                docs, n = part["doc"], part.num_rows
+                found = shared.value.judge(docs.field("text")) if shared.value else ([UNDETERMINED] * n, [0.0] * n, [0] * n)
+                yield pa.record_batch([docs, pa.array(found[0]), pa.array(found[1], pa.float64()), pa.array(found[2], pa.int64())],
+                                      names=["doc", "lang_pred", "score", "switches"])
 
     kind = whole.schema["doc"].dataType.simpleString()
     return whole.mapInArrow(run, f"doc {kind}, lang_pred string, score double, switches long")

@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from storelens.llm.language import fit_tagger, forward_backward, identify_languages
@@ -56,7 +57,7 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     found = identify_languages(spark.createDataFrame(tests + odd, "doc_id long, text string, switches string"), tagger).collect()
     assert all(r.lang_pred == r.doc.switches and 0 <= r.score <= 1 for r in found)
     mixed = f"{prose('en', 12, chosen)} {prose('es', 12, chosen)}"
-    marginal, lettered, lengths = tagger.tag([mixed.encode()])
+    marginal, lettered, lengths = tagger.tag(pa.array([mixed]))
     labels = [tagger.languages[i] for i in marginal.argmax(axis=1)]
     assert labels == ["en"] * 12 + ["es"] * 12 and lettered.all() and lengths.tolist() == [24]
 
