@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 SPACE = "▁"
 CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
+_NEVER = float("-inf")  # score of a pair that is no piece
 _CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
@@ -63,31 +64,40 @@ class PieceCodec:
         self._fits: dict[int, bool] = {}
         self._known: dict[str, tuple[bytes, bytes]] = {}
 
-    def _merge(self, text: str) -> list[str]:
-        """Merge characters pair by pair, best score first, leftmost on ties."""
-        parts = list(text)
-        while True:
-            best = max(((self._score[a + b], -i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self._score), default=None)
-            if best is None:
-                return parts
-            i = -best[1]
+    def _merge(self, text: str, border: int = 0) -> list[str] | None:
+        """Merge characters pair by pair, best score first, leftmost on ties. None
+        if a merge crosses the ``border``, counted in characters."""
+        parts, score = list(text), self._score.get
+        scores = [score(a + b, _NEVER) for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > _NEVER:
+            i = scores.index(best)
+            if i + 1 == border:
+                return None
+            border -= i + 1 < border
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], _NEVER)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], _NEVER)
+        return parts
 
     def _compatible(self, left: int, right: int) -> bool:
         """Whether two tokens stay as they are when their joint text is merged."""
         if len(self._fits) > 4 * CACHED_WORDS:
             self._fits.clear()
         a, b = self._text[left], self._text[right]
-        fits = self._fits[left << 32 | right] = self._merge(a + b) == [a, b]
+        fits = self._fits[left << 32 | right] = self._merge(a + b, len(a)) is not None
         return fits
 
     def _backtrack(self, text: str) -> list[int]:
         """Token ids of a text whose characters are all pieces."""
-        longest, whole, shorter, length, fits = self._matcher.iter_long, self._whole, self._shorter, self._length, self._fits
+        whole, shorter, length, fits = self._whole, self._shorter, self._length, self._fits
         tokens, at, size = [], 0, len(text)
         failed = bytearray(size // 8 + 1)
+        longest = self._matcher.iter_long(text)
         while at < size:
-            token = next(longest(text, at))[1]
+            first = token = next(longest)[1]
             if token not in whole:
                 token = shorter[token]
             while True:
@@ -104,11 +114,13 @@ class PieceCodec:
                     break
                 # Nothing fits here: never come back, and shorten the token before.
                 failed[at >> 3] |= 1 << (at & 7)
-                token = tokens.pop()
+                token, first = tokens.pop(), None
                 at -= length[token]
                 token = shorter[token]
             tokens.append(token)
             at = end
+            if token != first:  # matches go on from where this token ends
+                longest = self._matcher.iter_long(text, at)
         return tokens
 
     def _encode_chunk(self, chunk: str) -> list[int]:
