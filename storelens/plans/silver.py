@@ -89,26 +89,34 @@ def clean_transactions(df: DataFrame) -> DataFrame:
             .select(*SILVER_TRANSACTION_COLUMNS, *(f"`{c}`" for c in df.columns if c not in SILVER_TRANSACTION_COLUMNS)))
 
 
+def standardise_products(df: DataFrame) -> DataFrame:
+    """Product rows in their silver form, none dropped and other columns kept."""
+    out = cleaning.normalize_codes(df, ["product_id"])
+    out = cleaning.normalize_text(out, PRODUCT_TEXT_COLUMNS)
+    return cleaning.floor_at_zero(out, ["unit_price"])
+
+
 def clean_products(df: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Standardise products: codes upper-cased, names title-cased, negative
     prices floored at 0; rows missing id, name, category or price dropped.
     Versions and repeats are kept."""
     out = cleaning.require_not_null(df, ["product_id", "product_name", "category", "unit_price"])
-    out = cleaning.normalize_codes(out, ["product_id"])
-    out = cleaning.normalize_text(out, PRODUCT_TEXT_COLUMNS)
-    out = cleaning.floor_at_zero(out, ["unit_price"])
-    out = cleaning.stamp(out, RELATIONAL_SOURCE, processed_at)
+    out = cleaning.stamp(standardise_products(out), RELATIONAL_SOURCE, processed_at)
     return out.select(SILVER_PRODUCT_COLUMNS)
 
 
+def standardise_inventory(df: DataFrame) -> DataFrame:
+    """Stock counts in their silver form, none dropped and other columns kept."""
+    out = cleaning.normalize_codes(df, ["inventory_id", "product_id", "store_id"])
+    out = cleaning.normalize_text(out, ["warehouse_location"])
+    out = cleaning.floor_at_zero(out, ["stock_quantity", "reorder_level"])
+    return out.withColumn("is_low_stock", rules.is_low_stock("stock_quantity", "reorder_level"))
+
+
 def clean_inventory(df: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Standardise stock counts and flag rows at or below the reorder level."""
     out = cleaning.require_not_null(df, ["inventory_id", "product_id", "store_id", "stock_quantity"])
-    out = cleaning.normalize_codes(out, ["inventory_id", "product_id", "store_id"])
-    out = cleaning.normalize_text(out, ["warehouse_location"])
-    out = cleaning.floor_at_zero(out, ["stock_quantity", "reorder_level"])
-    out = out.withColumn("is_low_stock", rules.is_low_stock("stock_quantity", "reorder_level"))
-    out = cleaning.stamp(out, RELATIONAL_SOURCE, processed_at)
+    out = cleaning.stamp(standardise_inventory(out), RELATIONAL_SOURCE, processed_at)
     return out.select(SILVER_INVENTORY_COLUMNS)
 
 
