@@ -6,6 +6,8 @@ one. Every piece is a sequence of its own, so no sequence mixes documents and
 none needs padding, and sequences of equal length form a bucket from which a
 trainer draws uniform batches.
 
+Names of special tokens that stand in a text are encoded as those tokens.
+
 A null text is an empty document of one end token. Repeated rows are packed
 once each; their sequences differ in ``sequence_id``.
 """
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 from collections.abc import Iterator
 
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame
 MAX_LENGTH = 2048
 END_ID = 1
 RANK_FILE = "byte_bpe_50k.tiktoken"
+ADDED_TOKENS_FILE = "byte_bpe_50k.json"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the byte-level vocabulary splits text before merging."""
 
@@ -33,12 +37,13 @@ _PARTITION_BITS, _PIECE_BITS = 24, 34
 
 
 @functools.cache
-def byte_encoding(rank_file: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary, loaded once in each Python worker. It knows no
-    special tokens: their names in a text are ordinary text."""
-    with open(rank_file, "rb") as lines:
+def byte_encoding(tokenizer_dir: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary and its added tokens, loaded once in each Python worker."""
+    with open(os.path.join(tokenizer_dir, RANK_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(tokenizer_dir, ADDED_TOKENS_FILE), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def binary_lengths(n: int, longest: int = MAX_LENGTH) -> list[int]:
@@ -54,16 +59,15 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, max_length: int = MAX_LE
     ``sequence_id`` holds the length's exponent in its upper bits, so sorting by
     it lines up the buckets; below are the input partition and a running number.
     """
-    rank_file = os.path.join(tokenizer_dir, RANK_FILE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(rank_file)
+        encoding = byte_encoding(tokenizer_dir)
         partition, numbered = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                    ids, start = np.array([*encoding.encode_ordinary(text or ""), END_ID], "<u4"), 0
+                    ids, start = np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4"), 0
                     for length in binary_lengths(len(ids), max_length):
                         sequence = ((length.bit_length() - 1) << _PARTITION_BITS | partition) << _PIECE_BITS | numbered
                         rows.append((doc_id, start, length, len(ids), sequence, 0, ids[start:start + length].tobytes()))
