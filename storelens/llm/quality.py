@@ -35,8 +35,9 @@ CONSISTENCY = 1.485
 MAX_DISTANCE = 5.0
 STEPS = 5
 MEASURES = ("word_length", "symbol_share", "line_share", "repeat_share")
-SPREAD_FLOOR = (0.08, 0.05, 0.2, 0.2)
-"""Least standard deviation of each measure that counts as normal variation."""
+SPREAD_FLOOR = (0.08, 0.05, 0.08, 0.08)
+"""Least standard deviation of each measure that counts as normal variation; small
+enough that each measure can reject a document by itself."""
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _BINS_PER_DOUBLING = 8
