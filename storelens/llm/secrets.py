@@ -2,8 +2,8 @@
 
 Patterns find candidates. Each candidate's hash is then counted over the whole
 corpus by the distinct repositories and owners that hold it: a value that many
-owners share is an example from some manual, one that stays with its owner
-looks live. ``spans`` holds all candidates of the plain patterns, and opaque
+owners share, or that is copied through many repositories of whatever owners, is
+an example from some manual; one that stays in a few places looks live. ``spans`` holds all candidates of the plain patterns, and opaque
 tokens only where ownership says that they are live.
 
 Owners are ``source`` values and every document is a repository. Only built-in
@@ -29,6 +29,8 @@ PLAIN_KINDS = ("assign", "access", "hex")
 MIN_ASSIGNED = 12
 EXAMPLE_OWNERS = 3
 """Distinct owners from which a value counts as a widely copied example."""
+EXAMPLE_REPOSITORIES = 10
+"""Distinct repositories, of all owners together, from which it counts as one too."""
 MASK = "[secret]"
 
 
@@ -64,7 +66,8 @@ def _examples(found: DataFrame) -> DataFrame:
     holds widely copied ones. ``found``: ``doc_id``, ``source``, ``hashes``."""
     held = found.select("doc_id", "source", F.explode("hashes").alias("hash")).distinct()
     owners = held.groupBy("hash", "source").agg(F.count("*").alias("repositories"))
-    common = owners.groupBy("hash").agg(F.count("*").alias("owners")).where(F.col("owners") >= EXAMPLE_OWNERS)
+    common = owners.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")).where(
+        (F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES)).select("hash")
     lists = found.select("hashes").distinct()
     return (lists.select("hashes", F.explode("hashes").alias("hash")).join(common, "hash")
             .groupBy("hashes").agg(F.collect_set("hash").alias("examples")))
