@@ -19,7 +19,8 @@ from storelens.llm.secrets import mask_secrets
 from storelens.llm.simhash import group_near_duplicates
 from storelens.runtime import new_run_dir
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_SURENESS = 0.5
+"""Mean probability of each word's best language below which a text is in none that is known."""
 
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
@@ -29,9 +30,13 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents that have no letters or no prevailing language."""
-    found = identify_languages(docs, fit_tagger(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("doc.*")
+    """Drop documents that have no letters or whose words fit no known language.
+    Texts in several languages stay, as do all with letters if none is known."""
+    tagger = fit_tagger(docs)
+    if tagger is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, tagger)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("sureness") >= MIN_SURENESS)).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -123,8 +123,8 @@ class WordTagger:
         marginal, _ = forward_backward(scores[place], self.transitions, lengths, with_pairs=False)
         return marginal, lettered[place], lengths
 
-    def judge(self, texts: pa.Array) -> tuple[list[str], list[float], list[int]]:
-        """Language, score and number of switches of each text."""
+    def judge(self, texts: pa.Array) -> tuple[list[str], list[float], list[int], list[float]]:
+        """Language, score, number of switches and sureness of each text."""
         marginal, lettered, lengths = self.tag(texts)
         text_of = np.repeat(np.arange(len(texts)), lengths)[lettered]
         marginal = marginal[lettered]
@@ -134,7 +134,9 @@ class WordTagger:
         switch = (text_of[1:] == text_of[:-1]) & (label[1:] != label[:-1])
         switches = np.bincount(text_of[1:][switch], minlength=len(texts))
         score = np.clip(sums.max(axis=1, initial=0) / np.maximum(words, 1), 0, 1)
-        return [self.languages[b] if n else UNDETERMINED for b, n in zip(best, words, strict=True)], score.tolist(), switches.tolist()
+        sureness = np.bincount(text_of, marginal.max(axis=1), len(texts)) / np.maximum(words, 1)
+        return ([self.languages[b] if n else UNDETERMINED for b, n in zip(best, words, strict=True)], score.tolist(),
+                switches.tolist(), sureness.tolist())
 
 
 def _splice(runs: list[tuple[int, list[str]]], random: np.random.Generator) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -219,8 +221,9 @@ def fit_tagger(labelled: DataFrame) -> WordTagger | None:
 
 
 def identify_languages(docs: DataFrame, tagger: WordTagger | None) -> DataFrame:
-    """All columns of ``docs`` as the struct ``doc``, with ``lang_pred``, ``score``
-    and ``switches`` found from its ``text``."""
+    """All columns of ``docs`` as the struct ``doc``, with ``lang_pred``, ``score``,
+    ``switches`` and ``sureness`` found from its ``text``. The last is the mean
+    probability of each word's own best language, high in code-switched texts too."""
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     whole = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
 
@@ -228,9 +231,9 @@ def identify_languages(docs: DataFrame, tagger: WordTagger | None) -> DataFrame:
         for batch in batches:
             for part in slices(batch, batch["doc"].field("text")):
                 docs, n = part["doc"], part.num_rows
-                found = shared.value.judge(docs.field("text")) if shared.value else ([UNDETERMINED] * n, [0.0] * n, [0] * n)
-                yield pa.record_batch([docs, pa.array(found[0]), pa.array(found[1], pa.float64()), pa.array(found[2], pa.int64())],
-                                      names=["doc", "lang_pred", "score", "switches"])
+                found = shared.value.judge(docs.field("text")) if shared.value else ([UNDETERMINED] * n, [0.0] * n, [0] * n, [0.0] * n)
+                yield pa.record_batch([docs, pa.array(found[0]), pa.array(found[1], pa.float64()), pa.array(found[2], pa.int64()),
+                                       pa.array(found[3], pa.float64())], names=["doc", "lang_pred", "score", "switches", "sureness"])
 
     kind = whole.schema["doc"].dataType.simpleString()
-    return whole.mapInArrow(run, f"doc {kind}, lang_pred string, score double, switches long")
+    return whole.mapInArrow(run, f"doc {kind}, lang_pred string, score double, switches long, sureness double")

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_known_languages
 from storelens.llm.language import fit_tagger, forward_backward, identify_languages
 from storelens.llm.suffix_tree import fit_suffix_tree, score_texts
 from storelens.llm.toxicity import fit_reader, score_toxicity
@@ -62,6 +63,15 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     assert labels == ["en"] * 12 + ["es"] * 12 and lettered.all() and lengths.tolist() == [24]
 
 
+def test_pipeline_keeps_mixed_and_unlabelled_texts(spark):
+    docs, chosen = labelled(spark), random.Random(4)
+    manual = " ".join(prose(lang, n, chosen) for lang, n in (("en", 40), ("de", 30), ("es", 30)))
+    more = docs.unionByName(spark.createDataFrame([(900, manual, None, ""), (901, "12 !!", None, ""), (902, None, None, "")], docs.schema))
+    ids = lambda kept: {r.doc_id for r in kept.collect()}
+    assert ids(keep_known_languages(spark, more, "")) == {*range(150), 900}
+    assert ids(keep_known_languages(spark, more.withColumn("lang", F.lit(None).cast("string")), "")) == {*range(150), 900}
+
+
 def test_languages_without_labels(spark):
     docs = labelled(spark, 3).withColumn("lang", F.lit(None).cast("string"))
     assert {r.lang_pred for r in identify_languages(docs, fit_tagger(docs)).collect()} == {"und"}
