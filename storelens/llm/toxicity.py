@@ -8,8 +8,10 @@ itself. A logistic model then scores the set of restored words and of their
 beginnings, which catch inflected and compound insults.
 
 The character model counts all documents. Which of these tell toxic from clean
-texts is tested over all labelled training documents; the weights of the
-``MAX_FEATURES`` strongest are fitted on a sample of about ``SAMPLE_ROWS`` of them.
+texts is tested over all labelled training documents, and all that do get a
+weight, fitted on all of these documents. Documents with the same telling signs
+and label are merged into one weighted row first, so copies and empty texts cost
+no more than one.
 
 A null text is empty and gets the score of a text without telling words.
 Without labels of both kinds every score is the smoothed share of toxic labels.
@@ -23,18 +25,22 @@ from functools import cached_property
 from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, functions as F
 
-MAX_FEATURES = 500
-SAMPLE_ROWS = 20_000
+from storelens.runtime import new_run_dir
+
 MIN_EVIDENCE = 20.0
 """Likelihood ratio (G squared) from which a word tells toxic from clean texts."""
 THRESHOLD = 0.3
 BEGINNINGS = range(5, 9)
 """Lengths of word beginnings that may tell."""
 CACHED_WORDS = 300_000
+RIDGE = 0.5
+"""Penalty on the square of each weight, beside the summed loss of all rows."""
+MAX_STEPS = 100
 
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e"}
@@ -154,7 +160,7 @@ def fit_reader(docs: DataFrame) -> Reader:
 
 
 def _telling_signs(labelled: DataFrame, reader, toxic: int, clean: int) -> list[str]:
-    """Signs whose presence depends on the label, strongest first."""
+    """All signs whose presence depends on the label."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,49 +176,47 @@ def _telling_signs(labelled: DataFrame, reader, toxic: int, clean: int) -> list[
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     evidence = 2 * (part(F.col("t"), both * toxic / rows) + part(F.col("c"), both * clean / rows)
                     + part(toxic - F.col("t"), (rows - both) * toxic / rows) + part(clean - F.col("c"), (rows - both) * clean / rows))
-    strongest = counts.withColumn("g", evidence).where(F.col("g") >= MIN_EVIDENCE).orderBy(F.desc("g"), "sign").limit(MAX_FEATURES)
-    return [r["sign"] for r in strongest.collect()]
+    return sorted(r["sign"] for r in counts.where(evidence >= MIN_EVIDENCE).select("sign").collect())
 
 
-def _fit_weights(present: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton steps; the last weight is the bias."""
-    x = np.column_stack((present, np.ones(len(present))))
-    ridge = np.append(np.full(present.shape[1], 0.5), 1e-3)
-    weights = np.zeros(x.shape[1])
-    for _ in range(15):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (toxic - p) - ridge * weights
-        weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
-    return weights
+def _fit_weights(labelled: DataFrame, signs: int, rows: int) -> np.ndarray:
+    """Ridge logistic regression over ``toxic`` and ``own``, the places of each
+    row's signs; the last weight is the bias."""
+    merged = labelled.groupBy("toxic", "own").agg(F.count("*").cast("double").alias("n"))
+    places = CountVectorizerModel.from_vocabulary([str(i) for i in range(signs)], inputCol="places", outputCol="present")
+    present = places.setBinary(True).transform(merged.withColumn("places", F.col("own").cast("array<string>")))
+    model = LogisticRegression(featuresCol="present", labelCol="toxic", weightCol="n", regParam=RIDGE / rows,
+                               standardization=False, maxIter=MAX_STEPS).fit(present)
+    return np.append(model.coefficients.toArray(), model.intercept)
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``(doc_id, score)`` for all ``docs``; ``labelled`` has the ``text`` and
-    ``toxic`` (0 or 1) from which to learn."""
-    spark = docs.sparkSession
+    """``(doc_id, score)`` for all ``docs``; ``labelled`` has the ``doc_id``, ``text``
+    and ``toxic`` (0 or 1) of those from which to learn."""
+    spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'toxicity')}/signs"
     reader = spark.sparkContext.broadcast(fit_reader(docs))
-    labelled = labelled.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("long").alias("toxic"))
+    labelled = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("long").alias("toxic"))
     rows, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     signs = _telling_signs(labelled, reader, toxic, rows - toxic) if 0 < toxic < rows else []
-    telling = Telling(signs)
+    telling = spark.sparkContext.broadcast(Telling(signs))
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "own": [telling.find(reader.value.words(x or "")) for x in batch["text"]]})
+            own = [telling.value.find(reader.value.words(x or "")) for x in batch["text"].to_pylist()]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "own": pa.array(own, pa.list_(pa.int32()))})
 
+    # Written without texts, so they are read once and only small rows meet their labels.
+    docs.select("doc_id", "text").mapInArrow(find, "doc_id long, own array<int>").write.parquet(path)
+    found = spark.read.parquet(path)
     if signs:
-        chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1.0, SAMPLE_ROWS / rows) * (1 << 20))
-        sample = labelled.where(chosen).mapInPandas(features, "toxic long, own array<int>").collect()
-        present = np.zeros((len(sample), len(signs)))
-        for i, row in enumerate(sample):
-            present[i, row["own"]] = 1
-        weights = _fit_weights(present, np.array([r["toxic"] for r in sample], float))
+        fitted = _fit_weights(found.join(labelled.select("doc_id", "toxic").distinct(), "doc_id"), len(signs), rows)
     else:
-        weights = np.array([np.log((toxic + 1) / (rows - toxic + 9))])
+        fitted = np.array([np.log((toxic + 1) / (rows - toxic + 9))])
+    weights = spark.sparkContext.broadcast(fitted)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [weights[-1] + weights[telling.find(reader.value.words(x or ""))].sum() for x in batch["text"].to_pylist()]
+            sums = [weights.value[-1] + weights.value[own].sum() if own else weights.value[-1] for own in batch["own"].to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30))))})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return found.mapInArrow(score, "doc_id long, score double")

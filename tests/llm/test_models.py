@@ -114,10 +114,22 @@ def test_disguised_insults_are_read(spark):
     assert [reader.restore(w) for w in ("1d10t", "stuuupid", "m0r0n", "s.t.u.p.i.d", "the")] == ["idiot", "stupid", "moron", "stupid", "the"]
     tests = [(0, "the ing s t u p i d and"), (1, "the 1d10t ing stuuupid"), (2, "the ing and tion"), (3, None), (4, ""), (None, "M0R0N!! the idi0t"), (2, "the ing and tion")]
     scored = spark.createDataFrame(tests + [(i + 1000, t) for i, t, _ in rows], "doc_id long, text string")
-    found = [(r.doc_id, r.score >= 0.3) for r in score_toxicity(scored, docs).collect() if (r.doc_id or 0) < 1000]
+    found = [(r.doc_id, r.score >= 0.3) for r in score_toxicity(scored, docs.withColumn("doc_id", F.col("doc_id") + 1000)).collect() if (r.doc_id or 0) < 1000]
     assert len(found) == len(tests) and dict(found) == {0: True, 1: True, 2: False, 3: False, 4: False, None: True}
 
 
+def test_rare_insults_count_beside_many_telling_words(spark):
+    chosen, rows = random.Random(7), []
+    word = lambda: "".join(chosen.choices("abcdefghijklmnopqrstuvwxyz", k=10))
+    common = [word() for _ in range(150)]
+    for i in range(1000):
+        rows.append((i, " ".join(chosen.sample(common, 60) if i % 4 == 0 else [word(), "plain"]), int(i % 4 == 0)))
+    rows += [(i, "zounderkite plain", 1) for i in range(2000, 2012)] + [(i, None, 0) for i in range(4000, 4500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    score = {r.doc_id: r.score for r in score_toxicity(docs, docs).collect()}
+    assert len(score) == len(rows) and score[0] > 0.5 and score[2000] > 0.5 and score[1] < 0.3 and score[4000] < 0.3
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = score_toxicity(docs, docs.withColumn("toxic", F.lit(0)).where("false")).collect()
