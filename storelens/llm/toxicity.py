@@ -179,10 +179,12 @@ def _telling_signs(labelled: DataFrame, reader, toxic: int, clean: int) -> list[
     return sorted(r["sign"] for r in counts.where(evidence >= MIN_EVIDENCE).select("sign").collect())
 
 
-def _fit_weights(labelled: DataFrame, signs: int, rows: int) -> np.ndarray:
+def _fit_weights(labelled: DataFrame, signs: int, rows: int, path: str) -> np.ndarray:
     """Ridge logistic regression over ``toxic`` and ``own``, the places of each
     row's signs; the last weight is the bias."""
-    merged = labelled.groupBy("toxic", "own").agg(F.count("*").cast("double").alias("n"))
+    # Written first, so that every step of the fit reads few partitions.
+    labelled.groupBy("toxic", "own").agg(F.count("*").cast("double").alias("n")).write.parquet(path)
+    merged = labelled.sparkSession.read.parquet(path)
     places = CountVectorizerModel.from_vocabulary([str(i) for i in range(signs)], inputCol="places", outputCol="present")
     present = places.setBinary(True).transform(merged.withColumn("places", F.col("own").cast("array<string>")))
     model = LogisticRegression(featuresCol="present", labelCol="toxic", weightCol="n", regParam=RIDGE / rows,
@@ -193,7 +195,7 @@ def _fit_weights(labelled: DataFrame, signs: int, rows: int) -> np.ndarray:
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``(doc_id, score)`` for all ``docs``; ``labelled`` has the ``doc_id``, ``text``
     and ``toxic`` (0 or 1) of those from which to learn."""
-    spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'toxicity')}/signs"
+    spark, run_dir = docs.sparkSession, new_run_dir(docs.sparkSession, "toxicity")
     reader = spark.sparkContext.broadcast(fit_reader(docs))
     labelled = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("long").alias("toxic"))
     rows, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -206,10 +208,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "own": pa.array(own, pa.list_(pa.int32()))})
 
     # Written without texts, so they are read once and only small rows meet their labels.
-    docs.select("doc_id", "text").mapInArrow(find, "doc_id long, own array<int>").write.parquet(path)
-    found = spark.read.parquet(path)
+    docs.select("doc_id", "text").mapInArrow(find, "doc_id long, own array<int>").write.parquet(f"{run_dir}/signs")
+    found = spark.read.parquet(f"{run_dir}/signs")
     if signs:
-        fitted = _fit_weights(found.join(labelled.select("doc_id", "toxic").distinct(), "doc_id"), len(signs), rows)
+        fitted = _fit_weights(found.join(labelled.select("doc_id", "toxic").distinct(), "doc_id"), len(signs), rows, f"{run_dir}/merged")
     else:
         fitted = np.array([np.log((toxic + 1) / (rows - toxic + 9))])
     weights = spark.sparkContext.broadcast(fitted)

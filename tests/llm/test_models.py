@@ -130,6 +130,13 @@ def test_rare_insults_count_beside_many_telling_words(spark):
     assert len(score) == len(rows) and score[0] > 0.5 and score[2000] > 0.5 and score[1] < 0.3 and score[4000] < 0.3
 
 
+def test_many_copies_of_one_insult_count(spark):
+    text = F.when(F.col("id") % 4 == 0, "zounderbite").when(F.col("id") % 4 == 1, F.concat(F.lit("plain "), F.col("id")))
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"), (F.col("id") % 4 == 0).cast("int").alias("toxic"))
+    score = {r.doc_id: r.score for r in score_toxicity(docs, docs).where("doc_id < 4").collect()}
+    assert score[0] > 0.5 and max(score[1], score[2], score[3]) < 0.3
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = score_toxicity(docs, docs.withColumn("toxic", F.lit(0)).where("false")).collect()
