@@ -1,7 +1,8 @@
 """Each corpus operator applied to a folder of tables, with production settings.
 
-Every job takes a session and the folder, reads ``documents`` (and ``labels``
-where it learns from them) whole, and returns one DataFrame. Files of public
+Every job takes a session and the folder, reads ``documents`` (``labels`` too
+where it learns from them; ``embeddings`` for hard negatives) whole, and returns
+one DataFrame. Files of public
 vocabularies are read from the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -11,7 +12,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from storelens.llm.hard_negatives import mine_hard_negatives
+from storelens.llm.infilling import fill_in_middle, original_text
 from storelens.llm.language import fit_tagger, identify_languages
+from storelens.llm.licenses import find_licenses
 from storelens.llm.order_minhash import compare_with_edits, likeness
 from storelens.llm.packing import pack_documents
 from storelens.llm.pieces import encode_documents
@@ -102,3 +106,34 @@ def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     return compare_with_edits(_documents(spark, source_dir)).select(
         "doc_id", "n_chars", "edited_sha256", text("parts").alias("fingerprint"), text("edited_parts").alias("edited_fingerprint"),
         likeness("parts", "edited_parts").alias("near_edited"), likeness("parts", "next_parts").alias("near_next"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    at = F.sort_array(F.flatten("places.at"))
+    named = F.transform(F.filter("places", lambda p: F.size(p["at"]) > 0), lambda p: p["label"])
+    quoted = F.col("matches.label")
+    text = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+    return find_licenses(_documents(spark, source_dir)).select(
+        "doc_id", "n_words", F.size(at).cast("long").alias("n_base"), F.get(at, F.lit(0)).cast("long").alias("first_word"),
+        F.get(at, F.size(at) - 1).cast("long").alias("last_word"), text(named).alias("base_labels"),
+        text(F.concat(named, quoted)).alias("labels"),
+        F.when(F.size(at) > 0, 1.0).otherwise(F.coalesce(F.array_max("matches.containment"), F.lit(0.0))).alias("score"))
+
+
+def hard_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh has a shifted label,
+    as noisy labels would."""
+    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(spark.read.parquet(f"{source_dir}/embeddings.parquet").where(whole).select(
+        F.col("vec_id").alias("id"), label.cast("long").alias("label"), (F.col("vec_id") % 100 == 0).alias("is_anchor"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector")))
+
+
+def infilling_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, with digests of the result and of
+    the text rebuilt from it."""
+    return fill_in_middle(_documents(spark, source_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", _hex("output").alias("output_sha256"),
+        _hex(original_text("output", "form")).alias("restored_sha256"))
