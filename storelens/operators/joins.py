@@ -28,8 +28,8 @@ OPPORTUNITY_FIELDS = {
 
 
 def opportunity_name_key(c) -> F.Column:
-    """Names match ignoring case and outer spaces."""
-    return code(c)
+    """Names match ignoring case and outer spaces; blank ones are no names."""
+    return F.nullif(code(c), F.lit(""))
 
 
 def match_opportunities(txns: DataFrame, opps: DataFrame) -> DataFrame:

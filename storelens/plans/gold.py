@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from storelens.operators import cleaning, joins
-from storelens.operators.ordinals import number_sorted
+from storelens.operators.ordinals import number_and_count, number_sorted
 
 SILVER_INVENTORY_TABLE = "retail_silver.inventory_catalog"
 
@@ -71,14 +71,10 @@ def fact_sales(txns: DataFrame, opps: DataFrame, customers: DataFrame,
     A sale with no account is attributed to the active customer at position
     ``|xxhash64(transaction_id)| mod N`` of the sorted customer ids, as the
     sales reports expect; pass ``attribute_unmatched=False`` to leave those
-    sales without a customer instead. Counting the customers is one small
-    job; the attribution itself is a join, so the plan does not grow with N.
+    sales without a customer instead. The customers are numbered and counted in
+    one step; the attribution itself is a join, so the plan does not grow with N.
     """
     matched = joins.match_opportunities(txns, opps).withColumn(
         "transaction_date", F.to_date("transaction_timestamp"))
-    if attribute_unmatched:
-        ordinals = customer_ordinals(customers)
-        n = ordinals.count()
-    else:
-        ordinals, n = None, 0
+    ordinals, n = number_and_count(customers, "customer_id") if attribute_unmatched else (None, 0)
     return joins.assign_customers(matched, ordinals, n, attribute_unmatched).select(FACT_SALES_COLUMNS)

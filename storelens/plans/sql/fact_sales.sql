@@ -1,5 +1,5 @@
 -- Sales fact: each silver sale left-joined to every silver opportunity whose
--- name matches ignoring case and outer spaces. customer_id is the
+-- name matches ignoring case and outer spaces; blank names match nothing. customer_id is the
 -- opportunity's AccountId, or else the active customer at position
 -- |xxhash64(transaction_id)| mod N (truncating remainder) in ascending id order.
 SELECT
@@ -13,6 +13,7 @@ SELECT
 FROM silver_transactions t
 LEFT JOIN silver_opportunities o
        ON upper(trim(t.opportunity_name, ' ')) = upper(trim(o.Name, ' '))
+      AND trim(t.opportunity_name, ' ') <> ''
 LEFT JOIN transaction_hashes th ON th.transaction_id = t.transaction_id
 LEFT JOIN customer_ordinals co
        ON o.AccountId IS NULL

@@ -134,7 +134,7 @@ def test_name_match_fans_out(spark):
                                  "Name string, StageName string, OwnerId string, Amount decimal(18,2), AccountId string")
     from storelens.operators.joins import match_opportunities
     got = sorted((r.transaction_id, r.opportunity_owner_id) for r in match_opportunities(txns, opps).collect())
-    assert got == [("T1", "O1"), ("T1", "O2"), ("T2", None), ("T3", "O3")]
+    assert got == [("T1", "O1"), ("T1", "O2"), ("T2", None), ("T3", None)]
 
 
 def test_calendar(spark):
@@ -159,8 +159,10 @@ def test_dimensions_filter_exactly(spark):
     assert sorted(r.customer_id for r in gold.dim_customer(accounts).collect()) == ["A", "A"]
 
 
-def test_small_and_distributed_ordinals_agree(spark):
-    ids = spark.createDataFrame([(f"C{(i * 7) % 53:03d}",) for i in range(300)], "customer_id string")
-    small = gold.customer_ordinals(ids, 300).orderBy("ordinal").collect()
-    spread = gold.customer_ordinals(ids).orderBy("ordinal").collect()
-    assert [tuple(r) for r in small] == [tuple(r) for r in spread]
+def test_ordinals_follow_a_plain_sort(spark):
+    ids = [f"C{(i * 7) % 53:03d}" for i in range(300)] + [None, "", "é"]
+    found = gold.customer_ordinals(spark.createDataFrame([(i,) for i in ids], "customer_id string").repartition(5)).collect()
+    assert [r.customer_id for r in sorted(found)] == sorted(ids, key=lambda i: (i is not None, i or ""))
+    assert sorted(r.ordinal for r in found) == list(range(len(ids)))
+    nobody = spark.createDataFrame([], "customer_id string")
+    assert gold.customer_ordinals(nobody).collect() == []
