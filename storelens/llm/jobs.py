@@ -87,7 +87,7 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters."""
     docs = _documents(spark, source_dir)
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic").where(_fold(4) != 2)
-    scored = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 

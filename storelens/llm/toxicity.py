@@ -159,18 +159,22 @@ def fit_reader(docs: DataFrame) -> Reader:
     return Reader(trigrams)
 
 
-def _telling_signs(labelled: DataFrame, reader, toxic: int, clean: int) -> list[str]:
+def _telling_signs(docs: DataFrame, labels: DataFrame, reader, toxic: int, clean: int) -> list[str]:
     """All signs whose presence depends on the label."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                found = [(s, t) for x, t in zip(part["text"].to_pylist(), part["toxic"].to_pylist(), strict=True)
-                         for s in {s for w in reader.value.words(x or "") for s in word_signs(w)}]
-                yield pa.record_batch({"sign": pa.array([s for s, _ in found], pa.string()), "toxic": pa.array([t for _, t in found], pa.int64())})
-
-    counts = labelled.select("text", "toxic").mapInArrow(run, "sign string, toxic long").groupBy("sign").agg(
+                words = [sorted(reader.value.words(x or "")) for x in part["text"].to_pylist()]
+                yield pa.record_batch({"doc_id": part["doc_id"], "words": pa.array(words, pa.list_(pa.string()))})
+
+    # Each document's distinct words meet the labels, not its text. Both grow with the
+    # corpus, so neither side is broadcast, however small it happens to be.
+    words = docs.mapInArrow(restore, "doc_id long, words array<string>").hint("merge").join(labels, "doc_id")
+    shown = F.array_distinct(F.flatten(F.transform("words", lambda w: F.array(w, *(
+        F.when(F.length(w) > n, F.concat(F.substring(w, 1, n), F.lit("~"))) for n in BEGINNINGS)))))
+    counts = words.select("toxic", F.explode(shown).alias("sign")).where("sign IS NOT NULL").groupBy("sign").agg(
         F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     both, rows = F.col("t") + F.col("c"), toxic + clean
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
@@ -192,14 +196,15 @@ def _fit_weights(labelled: DataFrame, signs: int, rows: int, path: str) -> np.nd
     return np.append(model.coefficients.toArray(), model.intercept)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``(doc_id, score)`` for all ``docs``; ``labelled`` has the ``doc_id``, ``text``
-    and ``toxic`` (0 or 1) of those from which to learn."""
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, score)`` for all ``docs``; ``labels`` has the ``doc_id`` and
+    ``toxic`` (0 or 1) of those from which to learn."""
     spark, run_dir = docs.sparkSession, new_run_dir(docs.sparkSession, "toxicity")
+    docs = docs.select("doc_id", "text")
     reader = spark.sparkContext.broadcast(fit_reader(docs))
-    labelled = labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("long").alias("toxic"))
-    rows, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    signs = _telling_signs(labelled, reader, toxic, rows - toxic) if 0 < toxic < rows else []
+    labels = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic")).distinct()
+    rows, toxic = docs.select("doc_id").hint("merge").join(labels, "doc_id").agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    signs = _telling_signs(docs, labels, reader, toxic, rows - toxic) if 0 < toxic < rows else []
     telling = spark.sparkContext.broadcast(Telling(signs))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,10 +213,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "own": pa.array(own, pa.list_(pa.int32()))})
 
     # Written without texts, so they are read once and only small rows meet their labels.
-    docs.select("doc_id", "text").mapInArrow(find, "doc_id long, own array<int>").write.parquet(f"{run_dir}/signs")
+    docs.mapInArrow(find, "doc_id long, own array<int>").write.parquet(f"{run_dir}/signs")
     found = spark.read.parquet(f"{run_dir}/signs")
     if signs:
-        fitted = _fit_weights(found.join(labelled.select("doc_id", "toxic").distinct(), "doc_id"), len(signs), rows, f"{run_dir}/merged")
+        fitted = _fit_weights(found.hint("merge").join(labels, "doc_id"), len(signs), rows, f"{run_dir}/merged")
     else:
         fitted = np.array([np.log((toxic + 1) / (rows - toxic + 9))])
     weights = spark.sparkContext.broadcast(fitted)
