@@ -166,15 +166,15 @@ def _telling_signs(docs: DataFrame, labels: DataFrame, reader, toxic: int, clean
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                words = [sorted(reader.value.words(x or "")) for x in part["text"].to_pylist()]
-                yield pa.record_batch({"doc_id": part["doc_id"], "words": pa.array(words, pa.list_(pa.string()))})
+                words = [" ".join(sorted(reader.value.words(x or ""))) for x in part["text"].to_pylist()]
+                yield pa.record_batch({"doc_id": part["doc_id"], "words": pa.array(words, pa.string())})
 
     # Each document's distinct words meet the labels, not its text. Both grow with the
     # corpus, so neither side is broadcast, however small it happens to be.
-    words = docs.mapInArrow(restore, "doc_id long, words array<string>").hint("merge").join(labels, "doc_id")
-    shown = F.array_distinct(F.flatten(F.transform("words", lambda w: F.array(w, *(
+    words = docs.mapInArrow(restore, "doc_id long, words string").hint("merge").join(labels, "doc_id")
+    shown = F.array_distinct(F.flatten(F.transform(F.split("words", " "), lambda w: F.array(w, *(
         F.when(F.length(w) > n, F.concat(F.substring(w, 1, n), F.lit("~"))) for n in BEGINNINGS)))))
-    counts = words.select("toxic", F.explode(shown).alias("sign")).where("sign IS NOT NULL").groupBy("sign").agg(
+    counts = words.select("toxic", F.explode(shown).alias("sign")).where("sign <> ''").groupBy("sign").agg(
         F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     both, rows = F.col("t") + F.col("c"), toxic + clean
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
