@@ -21,9 +21,11 @@ from storelens.functions.rules import (
     is_publicly_traded,
     net_amount,
 )
+from storelens.functions.bands import band
 from storelens.functions.money import usd_text
 
 __all__ = [
+    "band",
     "code", "title", "trimmed",
     "clamp", "floor_at_zero", "parse_plain_decimal", "parse_whole_number",
     "parse_pos_timestamp", "utc_hours_between",

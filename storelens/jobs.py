@@ -10,10 +10,11 @@ the cluster's shared ``spark.checkpoint.dir`` and return what they stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storelens import runtime
-from storelens.plans import approx, crm, customers, inventory, movements, quality, sales
+from storelens.operators.changefeed import current_state
+from storelens.plans import approx, crm, customers, deals, inventory, movements, quality, sales
 from storelens.plans.star import REPORTING_DATE, Silver, Star
 from storelens.sources.tables import SOURCE_TABLES, read_sources, source_path
 
@@ -51,6 +52,11 @@ def sales_metric_cube(spark, source_dir) -> DataFrame:
 
 # Sales by one dimension --------------------------------------------------
 
+def transaction_value_cube(spark, source_dir) -> DataFrame:
+    """Estimated average transaction value for every subset of the metric dimensions."""
+    return sales.transaction_value_cube(_star(spark, source_dir))
+
+
 def sales_by_category(spark, source_dir) -> DataFrame:
     return sales.sales_by(_star(spark, source_dir), "product_category")
 
@@ -80,7 +86,12 @@ def sales_by_industry(spark, source_dir) -> DataFrame:
 
 
 def sales_by_customer_size(spark, source_dir) -> DataFrame:
-    return sales.sales_by(_star(spark, source_dir), "revenue_band", "headcount_band")
+    return sales.sales_by_customer_size(_star(spark, source_dir))
+
+
+def own_metrics_report(spark, source_dir) -> DataFrame:
+    """Revenue, returns and revenue per unit by brand and customer size in India."""
+    return sales.own_metrics_report(_star(spark, source_dir))
 
 
 def store_performance(spark, source_dir) -> DataFrame:
@@ -196,6 +207,13 @@ def opportunity_name_fanout(spark, source_dir) -> DataFrame:
     return crm.opportunity_name_fanout(s.transactions, s.opportunities)
 
 
+def deal_closing_times(spark, source_dir) -> DataFrame:
+    """Share of deals closed and won by each age, open deals counted as unfinished."""
+    feed = _silver(spark, source_dir).sources.opportunities
+    current = current_state(feed, "Id", ["Id", "Amount", "IsClosed", "IsWon", "CloseDate", "CreatedDate"])
+    return deals.closing_times(current, REPORTING_DATE)
+
+
 # Inventory -----------------------------------------------------------------
 
 def low_stock_items(spark, source_dir) -> DataFrame:
@@ -419,6 +437,21 @@ def rejected_transaction_rows(spark, source_dir) -> DataFrame:
     return refresh_table(rejected, f"{run}/quarantine/transactions")
 
 
+def typed_transaction_load(spark, source_dir) -> DataFrame:
+    """Load sale lines month by month into typed columns, and report each type that
+    a load set or widened."""
+    from storelens.schemas import LANDING_COLUMNS
+    from storelens.sources.typed import TypedTable
+    bronze = _silver(spark, source_dir).sources.transactions
+    table = TypedTable(spark, f"{_run(spark, 'typed_transaction_load')}/transactions", [c for c in bronze.columns if c not in LANDING_COLUMNS])
+    months = bronze.select(F.trunc("landed_at", "month").alias("month")).distinct().orderBy("month")
+    for month, in months.collect():  # a row for each month
+        landed = (F.col("landed_at") >= F.lit(month)) & (F.col("landed_at") < F.add_months(F.lit(month), 1))
+        table.load(bronze.where(landed), f"{month:%Y-%m}")
+    changes = table.types().where("value_type IS DISTINCT FROM previous_type")
+    return changes.select(F.col("load").alias("load_month"), "column_name", "previous_type", "value_type", "misfit_rows")
+
+
 # Landing relational tables -------------------------------------------------
 
 def _land_relational(spark, source_dir, table, key, ranges=8):

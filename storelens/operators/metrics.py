@@ -12,16 +12,23 @@ fact-side dimensions, and only those partial sums meet the dimension tables:
 the join then handles far fewer rows and a hot product or customer no longer
 skews it. Repeated dimension keys multiply partial sums exactly as they would
 multiply the fact rows.
+
+Besides the names listed here, callers can pass columns of their own, over any
+columns of the fact and its dimension tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import StructType
 
+from storelens.functions.bands import band
 from storelens.operators import joins
 
 SUM_MEASURES = {
@@ -100,9 +107,8 @@ def _c(name):
     return lambda: F.col(name)
 
 
-def _band(col, threshold, over, upto):
-    return lambda: (F.when(F.col(col).isNull(), F.lit("Unknown"))
-                    .when(F.col(col) > threshold, F.lit(over)).otherwise(F.lit(upto)))
+def _millions(amount: float) -> str:
+    return f"{amount / 1_000_000:g}M"
 
 
 DIMENSIONS: dict[str, Dimension] = {
@@ -121,9 +127,9 @@ DIMENSIONS: dict[str, Dimension] = {
     "billing_country": Dimension("customer", _c("billing_country"), ("billing_country",)),
     "billing_state": Dimension("customer", _c("billing_state"), ("billing_state",)),
     "industry": Dimension("customer", _c("industry"), ("industry",)),
-    "revenue_band": Dimension("customer", _band("annual_revenue", 1_000_000, "Over 1M", "Up to 1M"),
+    "revenue_band": Dimension("customer", lambda: band("annual_revenue", [1_000_000], _millions),
                               ("annual_revenue",)),
-    "headcount_band": Dimension("customer", _band("number_of_employees", 500, "Over 500", "Up to 500"),
+    "headcount_band": Dimension("customer", lambda: band("number_of_employees", [500]),
                                 ("number_of_employees",)),
     "date": Dimension("calendar", _c("date"), ("date",)),
     "year": Dimension("calendar", _c("year"), ("year",)),
@@ -160,14 +166,64 @@ def star_rows(star, dims: Sequence[str], fact_columns: Sequence[str], where: Col
     return df.select(*[DIMENSIONS[d].expr().alias(d) for d in dims], *fact_columns)
 
 
-def query_metrics(star, dims: Sequence[str] = (), measures: Sequence[str] = ALL_MEASURES,
+def _resolve(star, dims: Sequence[Column], measures: Sequence[Column], where: Column | None) -> tuple[set[str], list[str]]:
+    """The tables, as few as possible, whose columns the caller's definitions use
+    beside the fact's, and the definitions' names. Only schemas are looked at."""
+    fields = {
+        "product": [f for f in star.dim_product.schema if f.name != "product_id"],
+        "calendar": list(star.dim_calendar.schema),
+        "attribution": [f for f in star.dim_customer.schema if f.name == "customer_id"],
+        "customer": list(star.dim_customer.schema),
+    }
+    failure = None
+    for tables in (t for size in range(len(fields) + 1) for t in combinations(fields, size)):
+        rows = star.spark.createDataFrame([], StructType(list(star.sales.schema) + [f for t in tables for f in fields[t]]))
+        try:
+            found = (rows if where is None else rows.where(where)).groupBy(*dims).agg(F.count(F.lit(1)), *measures).columns
+            return set(tables), found[:len(dims)] + found[len(dims) + 1:]
+        except AnalysisException as error:
+            failure = failure or error
+    raise failure
+
+
+def _query_own(star, dims: Sequence[str | Column], measures: Sequence[str | Column], where: Column | None) -> DataFrame:
+    """:func:`query_metrics` with definitions of the caller's own among the names."""
+    own = {i: m for i, m in enumerate(measures) if not isinstance(m, str)}
+    named = [d for d in dims if isinstance(d, str)]
+    tables, names = _resolve(star, [d for d in dims if not isinstance(d, str)], list(own.values()), where)
+    own_names = dict(zip(own, names[len(dims) - len(named):], strict=True))
+    tables |= {DIMENSIONS[d].table for d in named} | ({"attribution"} if "customer_id" in named else set())
+    rows = star.fact_sales if tables & {"attribution", "customer"} else star.sales
+    if "customer" in tables:
+        rows = joins.join_customers(rows, star.dim_customer)
+    if "product" in tables:
+        rows = joins.join_products(rows, star.dim_product)
+    if "calendar" in tables:
+        rows = joins.join_calendar(rows, star.dim_calendar, star.calendar_days)
+    rows = rows if where is None else rows.where(where)
+    keys = [DIMENSIONS[d].expr().alias(d) if isinstance(d, str) else d for d in dims]
+    bases = _needed_bases([m for m in measures if isinstance(m, str)])
+    found = rows.groupBy(*keys).agg(*(_base_aggregate(b) for b in bases), *(m.alias(f"_own_{i}") for i, m in own.items()), F.count(F.lit(1)))
+    value = lambda i, m: (F.col(f"_own_{i}").alias(own_names[i]) if i in own else
+                          ratio(*RATIO_MEASURES[m]).alias(m) if m in RATIO_MEASURES else F.col(m))
+    return found.select(*(f"`{c}`" for c in found.columns[:len(dims)]), *(value(i, m) for i, m in enumerate(measures)))
+
+
+def query_metrics(star, dims: Sequence[str | Column] = (), measures: Sequence[str | Column] = ALL_MEASURES,
                   where: Column | None = None) -> DataFrame:
     """``measures`` by any subset of ``dims``; no dims gives the grand total.
-    Ratios are recomputed at each grain. ``where`` filters fact rows first, by
-    columns other than the customer's unless a dimension is the customer's."""
+    Ratios are recomputed at each grain.
+
+    Dimensions and measures are names from this module or columns of the caller's
+    own, measures as aggregates, such as ``F.max("unit_price").alias("dearest")``.
+    These and ``where`` may use all columns of the fact, of products, customers and
+    the calendar; only tables that are used are joined."""
     for d in dims:
-        if d not in DIMENSIONS:
+        if isinstance(d, str) and d not in DIMENSIONS:
             raise ValueError(f"unknown dimension {d!r}")
+    own = any(not isinstance(c, str) for c in (*dims, *measures))
+    if own or where is not None and _resolve(star, [], [], where)[0]:
+        return _query_own(star, dims, measures, where)
     bases = _needed_bases(measures)
     fact = sales_for(star, dims)
     fact = fact if where is None else fact.filter(where)

@@ -16,18 +16,26 @@ def price_realisation(transactions: DataFrame, products: DataFrame) -> DataFrame
     valid at the moment of each sale.
 
     Sales and price versions of a product are merged in time order and the last
-    version is carried forward. Sales are summed by product and instant first,
-    which keeps the rows of even the most popular product few.
+    version is carried forward, month by month: each month of a product is a group
+    of its own, opened by the version with which the months before it closed. So
+    not even the most popular product's history gathers in one task.
     """
+    month = F.trunc("at", "month").alias("month")
     sales = (transactions.filter(F.col("transaction_timestamp").isNotNull() & F.col("gross_amount").isNotNull())
              .groupBy(code("product_id").alias("product"), F.col("transaction_timestamp").alias("at"))
              .agg(F.count(F.lit(1)).alias("rows"), F.sum("gross_amount").alias("sold"), F.sum("quantity").alias("units")))
     version = F.max(F.struct("unit_price", "category")).alias("version")
     versions = products.groupBy(code("product_id").alias("product"), F.col("updated_at").alias("at")).agg(version)
+    merged = versions.unionByName(sales, allowMissingColumns=True).withColumn("month", month)
+    # One row for each product and month, so these windows hold few rows.
+    closing = merged.groupBy("product", "month").agg(F.max_by("version", F.when(F.col("version").isNotNull(), F.col("at"))).alias("closing"))
+    earlier = Window.partitionBy("product").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    opening = closing.select("product", "month", F.last("closing", ignorenulls=True).over(earlier).alias("opening"))
     # At one instant the version comes before the sale.
-    order = Window.partitionBy("product").orderBy("at", F.col("version").isNull())
-    valid = (versions.unionByName(sales, allowMissingColumns=True)
-             .withColumn("version", F.last("version", ignorenulls=True).over(order)).filter(F.col("rows").isNotNull()))
+    order = Window.partitionBy("product", "month").orderBy("at", F.col("version").isNull())
+    valid = (merged.withColumn("version", F.last("version", ignorenulls=True).over(order)).filter(F.col("rows").isNotNull())
+             .join(opening, (merged["product"].eqNullSafe(opening["product"])) & (merged["month"].eqNullSafe(opening["month"])), "left")
+             .select("at", "rows", "sold", "units", F.coalesce("version", "opening").alias("version")))
     summed = valid.groupBy(F.col("version.category").alias("category"), F.date_format("at", "yyyy-MM").alias("year_month")).agg(
         F.sum("rows").alias("transaction_rows"), F.sum("sold").cast("decimal(33,2)").alias("sold_amount"),
         F.sum(F.col("units") * F.col("version.unit_price")).cast("decimal(33,2)").alias("list_amount"))

@@ -10,9 +10,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from storelens.functions.bands import band, even_limits
 from storelens.functions.money import usd_text
 from storelens.operators import ranking
-from storelens.operators.metrics import ALL_MEASURES, query_metrics, sales_metrics, star_rows
+from storelens.operators.metrics import ALL_MEASURES, query_metrics, ratio, sales_metrics, star_rows
 
 TREND_GRAINS = {
     "day": ["date"],
@@ -52,6 +53,30 @@ def sales_by(star, *dims: str) -> DataFrame:
     return query_metrics(star, list(dims))
 
 
+def sales_by_customer_size(star, revenue_limits=None, headcount_limits=None, even_bands: int | None = None) -> DataFrame:
+    """All metrics by customer revenue band and headcount band.
+
+    Limits default to those of enterprise customers. With ``even_bands``, limits
+    not given are drawn from the customers, so that bands hold nearly as many each."""
+    if not (revenue_limits or headcount_limits or even_bands):
+        return sales_by(star, "revenue_band", "headcount_band")
+    drawn = lambda column, standard: even_limits(star.dim_customer, column, even_bands) or [0] if even_bands else [standard]
+    return query_metrics(star, [
+        band("annual_revenue", revenue_limits or drawn("annual_revenue", 1_000_000)).alias("revenue_band"),
+        band("number_of_employees", headcount_limits or drawn("number_of_employees", 500)).alias("headcount_band")])
+
+
+def own_metrics_report(star, country: str = "India", headcount_limits=(50, 250, 1000)) -> DataFrame:
+    """How brands sell to customers of each size in one country, returns apart:
+    a report made of definitions that no other analysis has."""
+    returned = F.sum(F.when(F.col("quantity") < 0, -F.col("quantity")))
+    return query_metrics(
+        star, [F.col("brand"), band("number_of_employees", headcount_limits).alias("headcount_band")],
+        ["revenue", F.coalesce(returned, F.lit(0)).alias("returned_units"),
+         F.try_divide(F.sum("net_amount").cast("double"), F.sum("quantity").cast("double")).alias("revenue_per_unit")],
+        where=F.col("billing_country") == country)
+
+
 def revenue_by_category_month(star) -> DataFrame:
     """Net revenue by product category and calendar month."""
     return query_metrics(star, ["product_category", "year_month"], ["revenue"])
@@ -150,6 +175,26 @@ def sales_metric_cube(star) -> DataFrame:
         F.sum("transaction_count").cast("bigint").alias("transaction_count")))
 
 
+SKETCH_LOG_SIZE = 14
+"""Binary logarithm of a sketch's registers: estimates have a standard error of 0.8 %."""
+
+
+def transaction_value_cube(star) -> DataFrame:
+    """Average transaction value for all 32 subsets of the five metric dimensions,
+    from one pass over the sales.
+
+    Distinct transactions cannot be added up from finer groups. Each group of the
+    full detail therefore keeps a sketch of its transaction ids, and coarser groups
+    merge the sketches of finer ones.
+    """
+    sketch = F.hll_sketch_agg("transaction_id", SKETCH_LOG_SIZE).alias("sketch")
+    detail = query_metrics(star, CUBE_DIMENSIONS, ["revenue", sketch])
+    merged = detail.cube(*CUBE_DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("rollup_mask"), F.sum("revenue").cast("decimal(34,2)").alias("revenue"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_transactions"))
+    return merged.withColumn("average_transaction_value", ratio("revenue", "distinct_transactions"))
+
+
 def _latest_product_names(star) -> DataFrame:
     """Per product id, name and category of its latest version (ties: the
     greatest name)."""

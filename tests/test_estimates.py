@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from storelens import jobs
+from storelens.operators.metrics import sales_metrics, star_rows
+from storelens.plans.sales import CUBE_DIMENSIONS, transaction_value_cube
 from storelens.plans.star import Silver
 from storelens.sources.tables import read_sources
 from tests.support import data_dir
@@ -37,3 +39,21 @@ def test_heavy_products_cover_threshold(spark):
             assert abs(got[r.product_id] - r.u) <= 0.001 * total
         elif r.product_id in got:
             assert r.u >= 0.005 * total
+
+
+def test_transaction_values_at_every_level(spark):
+    star = jobs._star(spark, data_dir("sf0.01"))
+    found = transaction_value_cube(star)
+    assert found.select("rollup_mask").distinct().count() == 32
+    found = found.persist()
+    # Repeated product versions multiply sales at every level alike.
+    rows = star_rows(star, CUBE_DIMENSIONS, ["transaction_id", "net_amount"]).persist()
+    for i, dims in {31: [], 15: ["product_category"], 30: ["year_month"], 25: ["sales_channel", "payment_mode"]}.items():
+        exact = {tuple(r[d] for d in dims): r for r in sales_metrics(rows, dims, ["revenue", "average_transaction_value"]).collect()}
+        level = {tuple(r[d] for d in dims): r for r in found.where(F.col("rollup_mask") == i).collect()}
+        assert level.keys() == exact.keys()
+        for group, row in exact.items():
+            assert level[group].revenue == row.revenue
+            assert row.revenue is None or abs(level[group].average_transaction_value / row.average_transaction_value - 1) < 0.04
+    found.unpersist()
+    rows.unpersist()
