@@ -2,7 +2,8 @@
 
 Counts of words, symbols and repetition are turned into a vector of shares, and
 for every pair of language and source a minimum-covariance-determinant estimate
-gives the centre and spread of its most concentrated three quarters. A document
+gives the centre and spread of its most concentrated three quarters. The search
+for these runs from several starts, and the least determinant wins. A document
 whose vector lies too far from that centre, by Mahalanobis distance, is an
 outlier and goes; so does one that breaks a plain limit.
 
@@ -33,7 +34,9 @@ CONCENTRATED_SHARE = 0.75
 CONSISTENCY = 1.485
 """Makes the covariance of the inner 75 % of a normal cloud in 4 dimensions match the whole."""
 MAX_DISTANCE = 5.0
-STEPS = 5
+MOST_STEPS = 12
+LEAST_GAIN = 0.001
+"""Share by which some group's determinant must fall for the search to go on."""
 MEASURES = ("word_length", "symbol_share", "line_share", "repeat_share")
 SPREAD_FLOOR = (0.08, 0.05, 0.08, 0.08)
 """Least standard deviation of each measure that counts as normal variation; small
@@ -93,13 +96,13 @@ def _estimate(sums: pd.DataFrame) -> pd.DataFrame:
     p = len(MEASURES)
     sums = sums.sort_values("bin")
     enough = int(np.searchsorted(sums["n"].cumsum(), CONCENTRATED_SHARE * sums["n"].sum())) + 1
-    inner = sums.iloc[:enough].drop(columns=["lang", "source", "bin"]).sum()
+    inner = sums.iloc[:enough].drop(columns=["lang", "source", "start", "bin"]).sum()
     center = np.array([inner[f"s{i}"] for i in range(p)]) / inner["n"]
     spread = np.array([[inner[f"s{min(i, j)}_{max(i, j)}"] for j in range(p)] for i in range(p)]) / inner["n"]
     spread = CONSISTENCY * (spread - np.outer(center, center)) + np.diag(np.square(SPREAD_FLOOR))
     whiten = np.linalg.inv(np.linalg.cholesky(spread))
-    return pd.DataFrame({"lang": sums["lang"].iloc[:1], "source": sums["source"].iloc[:1],
-                         "center": [center.tolist()], "whiten": [whiten.ravel().tolist()]})
+    return pd.DataFrame({"lang": sums["lang"].iloc[:1], "source": sums["source"].iloc[:1], "start": sums["start"].iloc[:1],
+                         "center": [center.tolist()], "whiten": [whiten.ravel().tolist()], "determinant": [np.linalg.det(spread)]})
 
 
 def _join_estimates(rows: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -107,30 +110,54 @@ def _join_estimates(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return rows.join(e, F.col("lang").eqNullSafe(F.col("e_lang")) & F.col("source").eqNullSafe(F.col("e_source")))
 
 
-def fit_concentrated(rows: DataFrame, run_dir: str, steps: int = STEPS) -> DataFrame:
+def _starts(rows: DataFrame) -> DataFrame:
+    """First guesses for every group: medians, means and lower quartiles as centres."""
+    found = rows.groupBy("lang", "source").agg(*(F.struct(
+        F.percentile(F.round(m, 3), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("quartiles"),
+        F.avg(m).alias("mean"), F.stddev_pop(m).alias("deviation")).alias(m) for m in MEASURES))
+    between = lambda m: (F.col(m)["quartiles"][2] - F.col(m)["quartiles"][0]) / 1.349
+    guesses = [(lambda m: F.col(m)["quartiles"][1], between), (lambda m: F.col(m)["mean"], lambda m: F.col(m)["deviation"]),
+               (lambda m: F.col(m)["quartiles"][0], between)]
+    p = range(len(MEASURES))
+
+    def guess(number: int) -> Column:
+        center, spread = guesses[number]
+        scale = [F.greatest(spread(m), F.lit(floor)) for m, floor in zip(MEASURES, SPREAD_FLOOR, strict=True)]
+        return F.struct(F.lit(number).alias("start"), F.array(*(center(m) for m in MEASURES)).alias("center"),
+                        F.array(*(1 / scale[i] if i == j else F.lit(0.0) for i in p for j in p)).alias("whiten"),
+                        F.lit(float("inf")).alias("determinant"))
+
+    return found.select("lang", "source", F.inline(F.array(*map(guess, range(len(guesses))))))
+
+
+def fit_concentrated(rows: DataFrame, run_dir: str) -> DataFrame:
     """``(lang, source, center, whiten)`` for every group of ``rows``.
 
-    Starts from medians and quartiles. Each step measures all rows from the last
-    estimate and fits the next one to the nearest three quarters, which never
-    raises the determinant. Rows are summed by group and distance bin where they
-    lie, so a group of any size costs a few hundred rows of sums.
+    Each step measures all rows from the last estimates and fits the next ones to
+    the nearest three quarters, which lowers the determinant of the covariance. When
+    no determinant falls any more, each group keeps the least one of its starts. Rows
+    are summed by group and distance bin where they lie, so a group of any size
+    costs a few hundred rows of sums.
     """
-    spark = rows.sparkSession
-    quartiles = rows.groupBy("lang", "source").agg(*(
-        F.percentile(F.round(m, 3), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(m) for m in MEASURES))
-    scale = [F.greatest((F.col(m)[2] - F.col(m)[0]) / 1.349, F.lit(floor)) for m, floor in zip(MEASURES, SPREAD_FLOOR, strict=True)]
-    estimate = quartiles.select("lang", "source", F.array(*(F.col(m)[1] for m in MEASURES)).alias("center"), F.array(*(
-        1 / scale[i] if i == j else F.lit(0.0) for i in range(len(MEASURES)) for j in range(len(MEASURES)))).alias("whiten"))
-    p = range(len(MEASURES))
+    spark, p = rows.sparkSession, range(len(MEASURES))
     sums = [F.count("*").alias("n"), *(F.sum(MEASURES[i]).alias(f"s{i}") for i in p),
             *(F.sum(F.col(MEASURES[i]) * F.col(MEASURES[j])).alias(f"s{i}_{j}") for i in p for j in p if i <= j)]
-    for step in range(steps):
-        estimate.write.parquet(f"{run_dir}/estimate-{step}")
-        near = _join_estimates(rows, spark.read.parquet(f"{run_dir}/estimate-{step}"))
-        binned = near.groupBy("lang", "source", F.floor(F.log2(_distance() + 0.01) * _BINS_PER_DOUBLING).alias("bin")).agg(*sums)
-        estimate = binned.groupBy("lang", "source").applyInPandas(
-            _estimate, "lang string, source string, center array<double>, whiten array<double>")
-    return estimate
+    stored = lambda step: spark.read.parquet(f"{run_dir}/estimate-{step}")
+    _starts(rows).write.parquet(f"{run_dir}/estimate-0")
+    for step in range(1, MOST_STEPS + 1):
+        binned = _join_estimates(rows, stored(step - 1)).groupBy(
+            "lang", "source", "start", F.floor(F.log2(_distance() + 0.01) * _BINS_PER_DOUBLING).alias("bin")).agg(*sums)
+        binned.groupBy("lang", "source", "start").applyInPandas(
+            _estimate, "lang string, source string, start int, center array<double>, whiten array<double>, determinant double"
+        ).write.parquet(f"{run_dir}/estimate-{step}")
+        before = stored(step - 1).select(F.struct("lang", "source", "start").alias("group"), F.col("determinant").alias("before"))
+        now = stored(step).select(F.struct("lang", "source", "start").alias("group"), "determinant")
+        if now.join(before, "group").where(F.col("determinant") < (1 - LEAST_GAIN) * F.col("before")).isEmpty():
+            break
+    # A step may end a little above an earlier one, since rows are cut at whole bins.
+    steps = spark.read.parquet(*(f"{run_dir}/estimate-{i}" for i in range(1, step + 1)))
+    best = steps.groupBy("lang", "source").agg(F.min_by(F.struct("center", "whiten"), F.struct("determinant", "start")).alias("best"))
+    return best.select("lang", "source", "best.*")
 
 
 def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
