@@ -298,10 +298,14 @@ def fact_sales(spark, source_dir) -> DataFrame:
 
 
 def dim_calendar(spark, source_dir) -> DataFrame:
-    """Generate the calendar and replace the stored table of that name."""
+    """Generate the calendar of all years with sales and replace the stored table of
+    that name."""
     from storelens.plans.publish import GOLD_DATABASE, publish_table
-    run = runtime.new_run_dir(spark, "dim_calendar")
-    return publish_table(_star(spark, source_dir).dim_calendar, f"{GOLD_DATABASE}.dim_calendar", run, f"{run}/catalog")
+    run, day = runtime.new_run_dir(spark, "dim_calendar"), F.to_date("transaction_timestamp")
+    silver = _silver(spark, source_dir)
+    first, last = silver.transactions.agg(F.trunc(F.min(day), "year"), F.last_day(F.add_months(F.trunc(F.max(day), "year"), 11))).first()
+    star = Star(spark, silver, calendar_start=first, calendar_end=last) if first else Star(spark, silver)
+    return publish_table(star.dim_calendar, f"{GOLD_DATABASE}.dim_calendar", run, f"{run}/catalog")
 
 
 def publish_gold_catalog(spark, source_dir) -> DataFrame:
