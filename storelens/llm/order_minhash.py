@@ -1,13 +1,15 @@
 """Fingerprints that follow edit distance: order MinHash of word k-mers.
 
 Every run of three words is numbered by its occurrence in the text, so repeats
-count. Under each of ``HASHES`` hash functions the smallest numbered k-mer is
-selected; two selected k-mers at a time, taken in the order in which they stand
-in the text, are hashed into one part of the fingerprint. Moving passages about
-changes the fingerprint although the set of k-mers stays the same.
+count. Under each of ``HASHES`` hash functions the two smallest numbered k-mers
+are selected and, in the order in which they stand in the text, hashed into one
+part of the fingerprint. Moving passages about changes the fingerprint although
+the set of k-mers stays the same.
 
 Only built-in functions run here. Null texts count as empty; texts shorter than
-a k-mer form one from the words they have; equal texts have equal fingerprints.
+a k-mer form one from the words they have, and a text with a single k-mer
+selects that one alone; equal texts have equal fingerprints, repeated rows
+included. The k-mers of a very long text spill to disk rather than fill memory.
 """
 
 from __future__ import annotations
@@ -19,13 +21,21 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from storelens.operators.ordinals import number_sorted
 from storelens.runtime import new_run_dir
 
-HASHES = 24
-PAIRED_WITH = (1, 5, 11)
-"""Each selected k-mer is paired with those of the hash functions so many places on."""
-_PLACE_BITS = 24
+HASHES = 32
+_PLACE = (1 << 31) - 1
+"""Low bits that hold a k-mer's place; no text has more words than that."""
 _TASK_CHARS = 8_000_000
 
 
+def hash_masks() -> list[int]:
+    """What each hash function flips in a k-mer's hash before hashes are compared.
+
+    The masks spread evenly over the leading bits, so the functions select their
+    k-mers in different regions of the hash space, independently of each other.
+    """
+    return [((i * 0x9E3779B97F4A7C15 + 0x5851F42D4C957F2D) % (1 << 64) & ~_PLACE) - (1 << 63) for i in range(HASHES)]
+
+
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` and the fingerprint ``parts`` of each row's ``text``. Rows are
     told apart by ``keys``; nothing moves if one of them already partitions the rows."""
@@ -34,25 +44,26 @@ def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
                                             F.slice("w", 3, F.size("w")).alias("c")).alias("runs"))
     kmers = (runs.select(*keys, F.posexplode_outer("runs").alias("place", "run"))
              .select(*keys, F.coalesce("place", F.lit(0)).alias("place"), F.xxhash64("run.a", "run.b", "run.c").alias("kmer")))
-    occurrence = F.row_number().over(Window.partitionBy("kmer", *keys).orderBy("place"))
-    numbered = kmers.select(*keys, "place", F.xxhash64("kmer", occurrence).alias("kmer"))
-    # The place in the text rides in the lower bits of the hash that is minimised.
-    place = F.least("place", F.lit((1 << _PLACE_BITS) - 1))
-    hashed = numbered.select(*keys, *(F.shiftleft(F.shiftright(F.xxhash64("kmer", F.lit(i)), _PLACE_BITS), _PLACE_BITS)
-                                      .bitwiseOR(place).alias(f"h{i}") for i in range(HASHES)))
-    least = hashed.groupBy(*keys).agg(*(F.min(f"h{i}").alias(f"h{i}") for i in range(HASHES)))
-    return least.select(*keys, F.array(*(_ordered_pair(f"h{i}", f"h{(i + step) % HASHES}") for step in PAIRED_WITH for i in range(HASHES))).alias("parts"))
+    occurrence = F.row_number().over(Window.partitionBy(*keys, "kmer").orderBy("place"))
+    # A k-mer's place rides below its hash: it breaks ties and tells the text's order.
+    numbered = kmers.select(*keys, F.xxhash64("kmer", occurrence).bitwiseAND(F.lit(~_PLACE)).bitwiseOR(F.col("place")).alias("code"))
+    hashed = [F.col("code").bitwiseXOR(F.lit(mask)) for mask in hash_masks()]
+    text = Window.partitionBy(*keys)
+    least = numbered.select(*keys, "code", *(F.min(h).over(text).alias(f"a{i}") for i, h in enumerate(hashed)))
+    two = least.groupBy(*keys).agg(*(F.first(f"a{i}").alias(f"a{i}") for i in range(HASHES)),
+                                   *(F.min(F.when(h != F.col(f"a{i}"), h)).alias(f"b{i}") for i, h in enumerate(hashed)))
+    return two.select(*keys, F.array(*(_in_text_order(F.col(f"a{i}"), F.col(f"b{i}")) for i in range(HASHES))).alias("parts"))
 
 
-def _ordered_pair(a: str, b: str) -> Column:
-    place = lambda h: F.col(h).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
-    first, second = F.shiftright(a, _PLACE_BITS), F.shiftright(b, _PLACE_BITS)
-    return F.when(place(a) <= place(b), F.hash(first, second, F.lit(0))).otherwise(F.hash(second, first, F.lit(1)))
+def _in_text_order(a: Column, b: Column) -> Column:
+    """One hash of two selected k-mers, the earlier one first; ``b`` may be null."""
+    place, kmer = lambda h: h.bitwiseAND(F.lit(_PLACE)), lambda h: F.shiftright(h, 31)
+    return F.when(place(b) < place(a), F.hash(kmer(b), kmer(a))).otherwise(F.hash(kmer(a), kmer(b)))
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of equal parts of two fingerprints."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x) / F.lit(float(HASHES * len(PAIRED_WITH)))
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x) / F.lit(float(HASHES))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
