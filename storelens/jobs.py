@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from storelens import runtime
 from storelens.operators.changefeed import current_state
-from storelens.plans import approx, crm, customers, deals, inventory, movements, quality, sales
+from storelens.plans import approx, crm, customers, deals, inventory, movements, quality, restatement, sales
 from storelens.plans.star import REPORTING_DATE, Silver, Star
 from storelens.sources.tables import SOURCE_TABLES, read_sources, source_path
 
@@ -236,6 +236,11 @@ def stock_cover_days(spark, source_dir) -> DataFrame:
     return inventory.stock_cover_days(_star(spark, source_dir), REPORTING_DATE, 30)
 
 
+def stock_transfer_plan(spark, source_dir) -> DataFrame:
+    """Transfers between stores that lift products back to their reorder level."""
+    return inventory.stock_transfer_plan(inventory.current_inventory_position(_star(spark, source_dir)))
+
+
 # Data quality and estimates -----------------------------------------------
 
 def duplicate_transactions(spark, source_dir) -> DataFrame:
@@ -277,6 +282,11 @@ def opportunity_stage_moves(spark, source_dir) -> DataFrame:
     return movements.opportunity_stage_moves(_silver(spark, source_dir).sources.opportunities)
 
 
+def revenue_restatement(spark, source_dir) -> DataFrame:
+    """Each month's revenue as known at every later month's end."""
+    return restatement.revenue_restatement(_silver(spark, source_dir).transactions)
+
+
 def stock_movement_check(spark, source_dir) -> DataFrame:
     """Deliveries and losses: stock changes that sales do not explain."""
     s = _silver(spark, source_dir)
@@ -402,6 +412,23 @@ def opportunity_current_state(spark, source_dir) -> DataFrame:
                              f"{run}/checkpoint", "Id", OPPORTUNITY_STATE_COLUMNS)
 
 
+def customer_history(spark, source_dir) -> DataFrame:
+    """Every version of each customer, kept while account changes stream in."""
+    from storelens.sources.tables import source_path, stream_parquet
+    from storelens.streaming import histories
+    run = _run(spark, "customer_history")
+    return histories.customer_history(spark, stream_parquet(spark, source_path(source_dir, "crm_accounts")), f"{run}/history", f"{run}/checkpoint")
+
+
+def quiet_deals(spark, source_dir) -> DataFrame:
+    """Open deals that nobody changed for 30 days, found while changes stream in."""
+    from storelens.sources.tables import source_path, stream_parquet
+    from storelens.streaming import histories
+    run = _run(spark, "quiet_deals")
+    feed = stream_parquet(spark, source_path(source_dir, "crm_opportunities"))
+    return histories.quiet_deals(spark, feed, f"{run}/deals", f"{run}/checkpoint", REPORTING_DATE)
+
+
 def _stream_aggregate(spark, source_dir, job, shape):
     from storelens.plans.silver import clean_transactions
     from storelens.sources.tables import source_path, stream_parquet

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from storelens.operators import joins
 
@@ -66,3 +66,26 @@ def stock_cover_days(star, as_of=None, days: int = 30) -> DataFrame:
             .withColumn("cover_days", F.when(
                 F.col("units_30d") > 0,
                 F.col("stock_quantity").cast("double") / (F.col("units_30d").cast("double") / F.lit(float(days))))))
+
+
+def stock_transfer_plan(positions: DataFrame) -> DataFrame:
+    """Transfers that lift each product's short stores back to their reorder level.
+
+    A product's surpluses are laid end to end in store order, and so are its
+    shortages. Each stretch between two neighbouring ends, of either kind, is
+    one transfer, from the store whose surplus covers it to the one whose
+    shortage does. So units beyond the smaller total stay where they are, and
+    there are fewer transfers than stores taking part. A product has one row
+    for each store.
+    """
+    gap = F.col("stock_quantity").cast("long") - F.col("reorder_level")
+    stores = positions.select("product_id", "store_id", gap.alias("gap")).where("gap <> 0").withColumn("gives", F.col("gap") > 0)
+    laid = Window.partitionBy("product_id", "gives").orderBy("store_id").rowsBetween(Window.unboundedPreceding, 0)
+    ends = stores.withColumn("end", F.sum(F.abs("gap")).over(laid))
+    from_the_end = Window.partitionBy("product_id").orderBy(F.desc("end"), "gives")
+    covering = lambda gives: F.last(F.when(F.col("gives") == gives, F.struct("store_id")), ignorenulls=True).over(
+        from_the_end.rowsBetween(Window.unboundedPreceding, 0))
+    return (ends.select("product_id", covering(True).alias("giver"), covering(False).alias("taker"),
+                        (F.col("end") - F.lead("end", 1, 0).over(from_the_end)).alias("units"))
+            .where("units > 0 AND giver IS NOT NULL AND taker IS NOT NULL")
+            .select("product_id", F.col("giver.store_id").alias("from_store_id"), F.col("taker.store_id").alias("to_store_id"), "units"))
