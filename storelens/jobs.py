@@ -348,6 +348,19 @@ def fact_inventory(spark, source_dir) -> DataFrame:
     return publish_view(_star(spark, source_dir).fact_inventory, "fact_inventory")
 
 
+def erase_deleted_accounts(spark, source_dir) -> DataFrame:
+    """Store silver accounts, silver opportunities and the sales fact, then take the
+    accounts deleted in the CRM out of them."""
+    from storelens.plans import erasure
+    from storelens.plans.publish import GOLD_DATABASE
+    from storelens.streaming.silver import SILVER_TABLES
+    for store in (silver_accounts, silver_opportunities, fact_sales):
+        store(spark, source_dir)
+    names = {"silver_accounts": SILVER_TABLES["accounts"].table, "silver_opportunities": SILVER_TABLES["opportunities"].table,
+             "fact_sales": f"{GOLD_DATABASE}.fact_sales"}
+    return erasure.erase_accounts(spark, names, erasure.deleted_accounts(_silver(spark, source_dir).sources.accounts))
+
+
 def customer_ordinals(spark, source_dir) -> DataFrame:
     """Number the active customer ids as used to attribute unmatched sales."""
     from storelens.plans import gold
