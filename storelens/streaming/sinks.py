@@ -66,15 +66,23 @@ def register_table(spark: SparkSession, name: str, path: str, comment: str | Non
                    catalog_root: str | None = None) -> None:
     """Expose the table folder at ``path`` as catalog table ``name`` with a
     comment, in place of an earlier registration. The table is external, so
-    replacing it never touches data; folders of batches become its partitions."""
+    replacing it never touches data; folders of batches become its partitions.
+    A table whose columns stay the same only moves its location, so readers find
+    the name at any time; it is missing for a moment only if columns change."""
     db, _, _ = name.rpartition(".")
     if db:
         create_database(spark, db, catalog_root)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (mergeSchema 'true') LOCATION '{path}'")
-    if any(c.isPartition for c in spark.catalog.listColumns(name)):
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    exists = spark.catalog.tableExists(name)
+    partitioned = exists and any(c.isPartition for c in spark.catalog.listColumns(name))
+    types = lambda df: [(f.name, f.dataType) for f in df.schema]
+    if exists and not partitioned and types(spark.table(name)) == types(spark.read.option("mergeSchema", "true").parquet(path)):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        if exists:
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS (mergeSchema 'true') LOCATION '{path}'")
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     if comment:
         escaped = comment.replace("'", "\\'")
         spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")

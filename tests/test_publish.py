@@ -1,5 +1,7 @@
 """Published tables and views are read by name and replaced by each refresh."""
 
+from pyspark.sql import functions as F
+
 from storelens import jobs
 from storelens.plans.publish import GOLD_DATABASE, publish_table
 from storelens.streaming.silver import SILVER_TABLES
@@ -17,6 +19,18 @@ def test_a_refresh_replaces_the_named_table(spark, scratch):
     publish_table(spark.range(5), name, f"{scratch}/t", f"{scratch}/catalog")
     publish_table(spark.range(3), name, f"{scratch}/t", f"{scratch}/catalog")
     assert spark.table(name).count() == 3
+    publish_table(spark.range(4).withColumn("more", F.lit("x")), name, f"{scratch}/t", f"{scratch}/catalog")
+    assert spark.table(name).columns == ["id", "more"] and spark.table(name).count() == 4
+
+
+def test_a_refresh_with_the_same_columns_keeps_the_name(spark, scratch):
+    name = f"{GOLD_DATABASE}.kept"
+    publish_table(spark.range(5), name, f"{scratch}/t", f"{scratch}/catalog")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('first' = 'yes')")
+    rows = publish_table(spark.range(3), name, f"{scratch}/t", f"{scratch}/catalog")
+    assert rows.count() == spark.table(name).count() == 3
+    # A property set by hand survives only if the table was never dropped.
+    assert spark.sql(f"SHOW TBLPROPERTIES {name} ('first')").first()["value"] == "yes"
 
 
 def test_gold_catalog(spark):
