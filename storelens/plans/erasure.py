@@ -29,11 +29,6 @@ def _matches(rows: DataFrame, column: str | None, accounts: DataFrame, flag: str
             .withColumn(flag, F.col(f"{flag}_account").isNotNull()).drop(f"{flag}_account"))
 
 
-def table_folder(spark: SparkSession, name: str) -> str:
-    """Where a catalog table is stored now."""
-    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
-
-
 def erase_accounts(spark: SparkSession, names: dict[str, str], accounts: DataFrame) -> DataFrame:
     """Remove ``accounts`` from the catalog tables that ``names`` gives for the
     tables above, and report the rows concerned for each column.

@@ -62,21 +62,38 @@ def create_database(spark: SparkSession, name: str, catalog_root: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{location}")
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """Where a catalog table is stored now."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _same_folder(spark: SparkSession, a: str, b: str) -> bool:
+    def qualified(path: str) -> str:
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    return qualified(a) == qualified(b)
+
+
 def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None,
                    catalog_root: str | None = None) -> None:
     """Expose the table folder at ``path`` as catalog table ``name`` with a
     comment, in place of an earlier registration. The table is external, so
     replacing it never touches data; folders of batches become its partitions.
-    A table whose columns stay the same only moves its location, so readers find
-    the name at any time; it is missing for a moment only if columns change."""
+    A table whose columns stay the same only moves its location or, if it has
+    partitions, takes up new ones, so readers find the name at any time. It is
+    missing for a moment only if columns change or partitions move elsewhere."""
     db, _, _ = name.rpartition(".")
     if db:
         create_database(spark, db, catalog_root)
     exists = spark.catalog.tableExists(name)
     partitioned = exists and any(c.isPartition for c in spark.catalog.listColumns(name))
     types = lambda df: [(f.name, f.dataType) for f in df.schema]
-    if exists and not partitioned and types(spark.table(name)) == types(spark.read.option("mergeSchema", "true").parquet(path)):
+    same = exists and types(spark.table(name)) == types(spark.read.option("mergeSchema", "true").parquet(path))
+    if same and not partitioned:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    elif same and _same_folder(spark, table_folder(spark, name), path):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(name)
     else:
         if exists:
             spark.sql(f"DROP TABLE {name}")
