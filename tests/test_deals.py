@@ -31,6 +31,13 @@ def test_nearest_names_equal_all_pairs(spark):
     assert nearest_names(table(["a"]), table(["a"]).where("false")).collect() == []
 
 
+def test_parts_of_names_are_not_broadcast(spark, capsys):
+    table = spark.createDataFrame([("abc",)], "name string")
+    nearest_names(table, table).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [part#" in plan and "BroadcastHashJoin [part#" not in plan
+
+
 def test_open_deals_count_as_unfinished(spark):
     day = lambda n: dt.date(2026, 1, 1) + dt.timedelta(n)
     created = dt.datetime(2026, 1, 1, 12)
