@@ -21,6 +21,7 @@ from storelens.sources.tables import SOURCE_TABLES, read_sources, source_path
 
 def _silver(spark: SparkSession, source_dir: str) -> Silver:
     runtime.use_reporting_time_zone(spark)
+    runtime.bound_task_size(spark)
     return Silver(read_sources(spark, source_dir), REPORTING_DATE)
 
 

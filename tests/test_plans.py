@@ -1,7 +1,7 @@
 """Plan shape: no Python in the hot path, filters reach the scan, and the
 attribution plan does not grow with the number of customers."""
 
-from storelens import jobs
+from storelens import jobs, runtime
 from tests.support import data_dir
 
 
@@ -29,3 +29,11 @@ def test_customers_are_attributed_only_where_needed(spark):
 def test_attribution_plan_independent_of_customer_count(spark):
     sizes = {len(_plan(jobs._star(spark, data_dir(scale)).fact_sales).splitlines()) for scale in ("sf0.001", "sf0.1")}
     assert len(sizes) == 1
+
+
+def test_tasks_are_bounded_unless_the_session_says_otherwise(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5m")
+    runtime.bound_task_size(session)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "5m"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
