@@ -100,6 +100,15 @@ def test_suffix_tree_is_a_distribution_and_learns(spark):
     assert per_byte(english) > per_byte(spanish) + 0.3
 
 
+def test_suffix_tree_keeps_every_state_that_gains(spark):
+    # Made-up words: the first three letters tell the fourth, the last two of them do not.
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    words = [a + b + c + letters[(i + 7 * j + 5 * k) % 36] for i, a in enumerate(letters) for j, b in enumerate(letters) for k, c in enumerate(letters)]
+    tree = fit_suffix_tree(spark.createDataFrame([(" ".join(words[i::50] * 2),) for i in range(50)], "text string"))
+    place = lambda text: sum(int(tree.symbol_of[ord(c)]) << 6 * i for i, c in enumerate(reversed(text)))
+    assert {place(w[:3]) for w in words} <= set(tree.contexts[2].tolist())
+
+
 def test_disguised_insults_are_read(spark):
     chosen = random.Random(6)
     insults = ["stupid", "idiot", "moron"]
