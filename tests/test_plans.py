@@ -1,7 +1,10 @@
 """Plan shape: no Python in the hot path, filters reach the scan, and the
 attribution plan does not grow with the number of customers."""
 
+from pyspark.sql import functions as F
+
 from storelens import jobs, runtime
+from storelens.operators.joins import match_opportunities
 from tests.support import data_dir
 
 
@@ -37,3 +40,34 @@ def test_tasks_are_bounded_unless_the_session_says_otherwise(spark):
     runtime.bound_task_size(session)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "5m"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_files_that_hold_many_rows_are_not_broadcast(spark, scratch):
+    session = spark.newSession()
+    names = session.range(600_000).select(F.concat(F.lit("Order "), F.col("id").cast("string")).alias("Name"))
+    names.coalesce(1).write.option("compression", "gzip").parquet(f"{scratch}/opportunities")
+    deals = session.read.parquet(f"{scratch}/opportunities").select("Name", *(F.lit("x").alias(c) for c in ("StageName", "OwnerId", "Amount", "AccountId")))
+    sales = session.range(10).selectExpr("string(id) transaction_id", "'order ' || id opportunity_name")
+    runtime.bound_task_size(session)
+    assert "BroadcastHashJoin" not in _plan(match_opportunities(sales, deals))
+
+
+def test_sales_are_not_sorted_to_find_their_deals(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    runtime.bound_task_size(session)
+    deals = session.range(9).selectExpr("'order ' || id Name", "'x' StageName", "'x' OwnerId", "1 Amount", "'x' AccountId")
+    sales = session.range(1000).selectExpr("string(id) transaction_id", "'order 1' opportunity_name")
+    matched = match_opportunities(sales, deals)
+    assert len(matched.collect()) == 1000
+    assert "ShuffledHashJoin" in _plan(matched).split("Initial Plan")[0]
+
+
+def test_broadcasts_and_partitions_of_the_session_stay(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "3000")
+    runtime.bound_task_size(session)
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert session.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "3000"
