@@ -57,7 +57,7 @@ def test_sales_are_not_sorted_to_find_their_deals(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     runtime.bound_task_size(session)
     deals = session.range(9).selectExpr("'order ' || id Name", "'x' StageName", "'x' OwnerId", "1 Amount", "'x' AccountId")
-    sales = session.range(1000).selectExpr("string(id) transaction_id", "'order 1' opportunity_name")
+    sales = session.range(1000).selectExpr("string(id) transaction_id", "'order ' || id % 9 opportunity_name")
     matched = match_opportunities(sales, deals)
     assert len(matched.collect()) == 1000
     assert "ShuffledHashJoin" in _plan(matched).split("Initial Plan")[0]
